@@ -14,7 +14,7 @@ DATE_LAYOUTS = [
 
 
 def _layout_date(col: Column, digit_pattern: str, datetime_pattern: str) -> Column:
-    return F.when(col.rlike(digit_pattern), F.try_to_date(col, F.lit(datetime_pattern)))
+    return F.when(col.rlike(digit_pattern), F.try_to_date(col, datetime_pattern))
 
 
 def parse_report_date(col: Column) -> Column:
