@@ -265,3 +265,23 @@ INDICATORS = Feed("indicator_reports", "indicators", "location", INDICATOR_COLUM
                   INDICATOR_SPEC, "Date_noted")
 
 FEEDS = [VACCINATIONS, DAILY_CASES, INDICATORS]
+
+
+def landed_schema(feed: Feed):
+    """Spark schema of a feed's declared columns as they are landed (before conforming).
+
+    Text is string, integers are bigint, floats are double; the vaccination rates, declared
+    int, land as fractional doubles.
+    """
+    from pyspark.sql import types as T
+    fields = []
+    for name, declared in feed.columns:
+        base = declared.split("(")[0]
+        if base in ("text", "varchar"):
+            dtype = T.StringType()
+        elif base == "float" or (feed is VACCINATIONS and name in VACCINATION_RATE_COLUMNS):
+            dtype = T.DoubleType()
+        else:
+            dtype = T.LongType()
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)

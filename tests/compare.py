@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -28,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
