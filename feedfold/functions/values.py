@@ -53,8 +53,14 @@ def round_half_away(col: Column, dtype: T.DataType | None = None) -> Column:
 
 
 def round_half_even(col: Column, scale: int = 2) -> Column:
-    """Round to ``scale`` decimals, halves to even."""
-    return F.bround(col, scale)
+    """Round a double to ``scale`` decimals, halves to even, on its binary value.
+
+    ``rint(x * 10^scale) / 10^scale`` is NumPy's rule: 0.545 (stored just above the tie)
+    becomes 0.55 and 1.015 (stored just below) becomes 1.01.  ``bround`` would round the
+    shortest decimal text of the double instead and give 0.54 and 1.02.
+    """
+    factor = float(10 ** scale)
+    return F.rint(col * F.lit(factor)) / F.lit(factor)
 
 
 def cut_width(col: Column, width: int) -> Column:

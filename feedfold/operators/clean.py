@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedfold.functions.values import cut_width, filled, round_half_away
+from feedfold.functions.values import cut_width, filled, round_half_away, round_half_even
 
 # Spark type each declared staging type is loaded as.  Integers are 64-bit so that values
 # beyond 32 bits survive; 'float' is widened to double.
@@ -169,7 +169,18 @@ def split_by_type(df: DataFrame, types: tuple[type, ...]) -> tuple[DataFrame, Da
 def round_floats(df: DataFrame, scale: int = 2) -> DataFrame:
     """Round every floating column to ``scale`` decimals, halves to even, keeping column order."""
     return df.select(*[
-        F.bround(F.col(f"`{f.name}`"), scale).alias(f.name)
+        round_half_even(F.col(f"`{f.name}`"), scale).alias(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
+
+
+def to_decimal(df: DataFrame, cols: Iterable[str], precision: int = 20, scale: int = 2) -> DataFrame:
+    """Convert the listed columns to fixed point, rounding halves to even at ``scale``."""
+    cols = set(cols)
+    require_columns(df, cols)
+    return df.select(*[
+        F.bround(F.col(f"`{f.name}`").cast(T.DecimalType(38, 10)), scale)
+        .cast(T.DecimalType(precision, scale)).alias(f.name) if f.name in cols else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])

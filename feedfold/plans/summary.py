@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedfold.functions.values import cut_width, filled, normalize_key, round_half_away
+from feedfold.functions.values import (cut_width, filled, normalize_key, round_half_away,
+                                       round_half_even)
 from feedfold.operators.aggregate import aggregate_by, aggregate_together
 from feedfold.operators.clean import require_columns
 from feedfold.plans import covid
@@ -85,7 +86,7 @@ def _finish(combined: DataFrame) -> DataFrame:
     """Published column order, doubles rounded to two decimals, halves to even."""
     types = {f.name: f.dataType for f in combined.schema.fields}
     return combined.select(*[
-        F.bround(F.col(c), 2).alias(c) if isinstance(types[c], T.DoubleType) else F.col(c)
+        round_half_even(F.col(c), 2).alias(c) if isinstance(types[c], T.DoubleType) else F.col(c)
         for c in covid.SUMMARY_COLUMNS
     ])
 

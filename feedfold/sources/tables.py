@@ -56,6 +56,19 @@ class TableStore:
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 
+    def audit(self) -> DataFrame:
+        """(table, n_rows, n_columns) for every table of the namespace, in one union of counts."""
+        from pyspark.sql import functions as F
+        parts = [self.read(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table"), "n_rows", F.lit(len(self.read(name).columns)).alias("n_columns"))
+            for name in sorted(self.tables())]
+        if not parts:
+            return self.spark.createDataFrame([], "table string, n_rows bigint, n_columns int")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
 
 class JdbcStore:
     """A table namespace in a database reached over JDBC.
