@@ -176,3 +176,35 @@ WHERE dateofrecord IS NOT NULL AND country_code IS NOT NULL AND country_name IS
   AND dailyrecovered IS NOT NULL AND totalconfirmed IS NOT NULL AND totalrecovered IS NOT NULL
   AND landed_at IS NOT NULL
 """
+
+# Weekly confirmed cases from the latest report per country and date, with the previous week.
+WEEKLY_CASE_TREND_SQL = f"""
+WITH daily AS ({LATEST_REPORT_PER_COUNTRY_DATE_SQL}),
+weekly AS (
+  SELECT country, CAST(date_trunc('week', report_date) AS DATE) AS week_start,
+         CAST(sum(coalesce(dailyconfirmed, 0)) AS BIGINT) AS confirmed, CAST(count(*) AS BIGINT) AS n_days
+  FROM daily GROUP BY 1, 2)
+SELECT w.country, w.week_start, w.confirmed, w.n_days, p.confirmed AS previous_confirmed,
+       w.confirmed - p.confirmed AS change
+FROM weekly w LEFT JOIN weekly p ON p.country = w.country AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
+# Latest vaccination figures per trimmed country with the indicator feed's largest population.
+VACCINATION_COVERAGE_SQL = f"""
+WITH v AS (
+  SELECT upper(trim(country)) AS country, {_PARSED.format(c='date')} AS report_date, landed_at,
+         people_vaccinated, people_fully_vaccinated
+  FROM vaccination_reports),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY report_date DESC, landed_at DESC,
+             people_vaccinated DESC NULLS LAST, people_fully_vaccinated DESC NULLS LAST) AS rn
+    FROM v WHERE country IS NOT NULL AND country <> '' AND report_date IS NOT NULL) WHERE rn = 1),
+pop AS (
+  SELECT upper(trim(location)) AS country, max(population) AS population FROM indicator_reports
+  WHERE location IS NOT NULL AND trim(location) <> '' GROUP BY 1)
+SELECT l.country, l.report_date, l.people_vaccinated, l.people_fully_vaccinated, p.population,
+       CASE WHEN p.population > 0 THEN l.people_vaccinated / p.population END AS vaccinated_share,
+       CASE WHEN p.population > 0 THEN l.people_fully_vaccinated / p.population END AS fully_vaccinated_share
+FROM latest l LEFT JOIN pop p ON p.country = l.country
+"""
