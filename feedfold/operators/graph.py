@@ -23,6 +23,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct()
     labels = nodes.select("node", "label")
+    previous = None
     for round_no in range(1, max_rounds + 1):
         offered = (both.join(labels.withColumnRenamed("node", "dst"), on="dst")
                    .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("offer")))
@@ -35,6 +36,9 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         else:
             updated = updated.cache()
         changed = updated.where("_changed").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("node", "label")
         if changed == 0:
             return labels

@@ -4,7 +4,8 @@ Feeds arrive as Parquet files in landing folders.  Each job reads its folders wi
 ``readStream`` (a declared schema, files taken in arrival order), keeps its aggregation
 state in a checkpoint folder, and after every micro-batch replaces a result table with the
 complete current result, so a batch replayed after a restart rewrites the same table.
-``availableNow`` runs process everything that has landed and stop; the same job started
+``availableNow`` runs process everything that has landed and stop (``max_files_per_trigger``
+bounds the files per micro-batch); the same job started
 again with the same checkpoint continues where it stopped without losing or double counting
 rows.
 """
@@ -53,7 +54,7 @@ def _run_complete(result: DataFrame, checkpoint: str, output: str, name: str) ->
 
 
 def streaming_case_summary(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                           max_files_per_trigger: int | None = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the per-country daily-case summary over the files landed so far.
 
     Returns the result table as it stands after every landed file has been processed.
@@ -65,7 +66,7 @@ def streaming_case_summary(spark: SparkSession, landing: str, checkpoint: str, o
 
 
 def streaming_country_summary(spark: SparkSession, landings: dict[str, str], checkpoint: str,
-                              output: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                              output: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the three-feed country summary while the feeds land.
 
     ``landings`` maps each feed's table name to its landing folder.  The three streams are
@@ -106,8 +107,12 @@ def weekly_confirmed_cases(cases: DataFrame, watermark: str = "14 days") -> Data
 
 
 def late_data_windowed_cases(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                             watermark: str = "14 days", max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream weekly confirmed cases per country in append mode, dropping reports behind the watermark."""
+                             watermark: str = "14 days", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream weekly confirmed cases per country in append mode, dropping reports behind the watermark.
+
+    Lateness is judged per micro-batch, so ``max_files_per_trigger`` decides how much of the
+    landing is read before the watermark moves; ``None`` takes every new file at once.
+    """
     cases = read_feed_stream(spark, covid.DAILY_CASES, landing, max_files_per_trigger)
     query = (weekly_confirmed_cases(cases, watermark).writeStream.outputMode("append")
              .option("checkpointLocation", checkpoint)

@@ -123,3 +123,18 @@ def test_small_lines(spark):
     assert rows[3].dailyconfirmed == 7 and rows[3].totalrecovered == -3
     reasons = {r.line_no: r.reason for r in classified.where("kind = 'quarantined'").collect()}
     assert reasons == {6: "field_count", 7: "bad_number", 8: "bad_number"}
+
+
+def test_case_summary_from_lines_matches_brute_force(spark, odd):
+    raw = read_table(spark, odd, "case_file_lines").toPandas()
+    parsed, _, _ = brute_force(raw)
+    filled = parsed.copy()
+    for c in FIELDS:
+        filled[c] = filled[c].map(lambda v, c=c: ("0" if v is None else v) if c not in NUMBERS else (0 if v is None or v != v else v))
+    filled["k"] = filled["country_name"].str.upper()
+    expected = filled.groupby("k").agg(
+        dailydeceased=("dailydeceased", "mean"), totaldeceased=("totaldeceased", "max"),
+        dailyconfirmed=("dailyconfirmed", "mean"), dailyrecovered=("dailyrecovered", "mean"),
+        totalconfirmed=("totalconfirmed", "max"), totalrecovered=("totalrecovered", "max")).reset_index()
+    expected = expected.rename(columns={"k": "country_name"})
+    assert_same_rows(landed_files.case_summary_from_lines(spark, odd), expected, key=["country_name"])

@@ -48,7 +48,8 @@ def test_country_summary_stream_equals_batch(spark, odd):
     landings = {t: f"{root}/{t}" for t in frames}
     for t, df in frames.items():
         _append(df, landings[t], [F.col("landed_at") <= cut, F.col("landed_at") > cut])
-    result = summaries.streaming_country_summary(spark, landings, f"{root}/ckpt", f"{root}/out")
+    result = summaries.streaming_country_summary(spark, landings, f"{root}/ckpt", f"{root}/out",
+                                                 max_files_per_trigger=1)
     _same(result, summary.country_summary(*[frames[f.table] for f in covid.FEEDS]))
 
 
@@ -65,7 +66,8 @@ def test_weekly_cases_drop_reports_behind_watermark(spark):
     frame = spark.createDataFrame(data, schema)
     for i in range(len(data)):
         spark.createDataFrame([data[i]], schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
-    out = summaries.late_data_windowed_cases(spark, f"{root}/landing", f"{root}/ckpt", f"{root}/out")
+    out = summaries.late_data_windowed_cases(spark, f"{root}/landing", f"{root}/ckpt", f"{root}/out",
+                                             max_files_per_trigger=1)
     weeks = {(r.country, str(r.week_start)): (r.confirmed, r.n_reports) for r in out.collect()}
     # The first week closes before the last report lands, so that report is discarded.
     assert weeks[("ABC", "2021-03-01")] == (12, 2)
