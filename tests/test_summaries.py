@@ -61,3 +61,50 @@ def test_compat_keeps_title_case_locations_apart(spark):
     assert row["people_vaccinated_per_hundred"] == 3
     assert row["people_fully_vaccinated_per_hundred"] == -3.0
     assert row["new_deaths"] == 0
+
+
+def test_summary_does_not_depend_on_partitioning(spark, odd):
+    from feedfold.plans import covid, summary
+    from feedfold.sources.feeds import read_table
+    feeds = [read_table(spark, odd, f.table) for f in covid.FEEDS]
+    one = summary.country_summary(*[f.coalesce(1) for f in feeds])
+    many = summary.country_summary(*[f.repartition(13) for f in feeds])
+    a = {r.country: r for r in one.collect()}
+    b = {r.country: r for r in many.collect()}
+    assert set(a) == set(b)
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            # Float sums may differ in the last bit, which can move a two-decimal tie.
+            assert (abs(x - y) <= 0.0100001) if isinstance(x, float) else x == y
+
+
+def test_key_filter_first_gives_the_same_summary(spark, odd):
+    """Dropping rows whose key is not common beforehand cannot change the summary."""
+    from feedfold.operators.keys import common_keys, keep_keys
+    from feedfold.plans import covid, summary
+    from feedfold.sources.feeds import read_table
+    vac, cases, ind = [read_table(spark, odd, f.table) for f in covid.FEEDS]
+    filled_ind = summary.prepared_indicators(ind).select("location")
+    filled_cases = summary.prepared_cases(cases).select("country_name")
+    keys = common_keys(filled_ind, "location", filled_cases, "country_name")
+    from feedfold.operators.clean import fill_missing
+    reduced_cases = keep_keys(fill_missing(cases, ["country_name"]), "country_name", keys)
+    reduced_vac = keep_keys(fill_missing(vac, ["country"]), "country", keys)
+    full = summary.country_summary(vac, cases, ind)
+    reduced = summary.country_summary(reduced_vac, reduced_cases, ind)
+    assert full.exceptAll(reduced).count() == 0 and reduced.exceptAll(full).count() == 0
+
+
+def test_blank_country_in_all_feeds_gives_key_zero(spark):
+    from feedfold.plans import covid, summary
+    # Made-up rows with a missing country in every feed.
+    vac = spark.createDataFrame([(None,) + tuple(1.0 if c.endswith("hundred") else 1 for c in covid.VACCINATION_SPEC)],
+                                "country string, " + ", ".join(
+        f"{c} {'double' if c.endswith('hundred') else 'long'}" for c in covid.VACCINATION_SPEC))
+    cases = spark.createDataFrame([("",) + (1,) * 6], "country_name string, " + ", ".join(
+        f"{c} long" for c in covid.CASE_SPEC))
+    ind = spark.createDataFrame([(None,) + (1.0,) * len(covid.INDICATOR_SPEC)], "location string, " + ", ".join(
+        f"{c} double" for c in covid.INDICATOR_SPEC))
+    rows = summary.country_summary(vac, cases, ind).collect()
+    assert [r.country for r in rows] == ["0"]
+    assert len(rows[0]) == 54
