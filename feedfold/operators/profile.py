@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedfold.functions.values import FLOAT_TYPES, INTEGRAL_TYPES, is_missing
+from feedfold.functions.values import FLOAT_TYPES, is_missing
 
 
 def _col(name: str) -> Column:

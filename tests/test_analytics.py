@@ -1,6 +1,5 @@
 """Analyses against brute-force versions computed in Python."""
 
-import math
 import os
 
 import numpy as np

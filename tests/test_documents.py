@@ -7,7 +7,6 @@ import re
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from feedfold.plans import covid
 from feedfold.plans import documents as doc_jobs

@@ -3,7 +3,7 @@
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedfold.operators import clean, combine
 from feedfold.operators.aggregate import aggregate_by
@@ -16,7 +16,7 @@ def test_read_csv_tokens_quotes_and_header_only(spark):
     # Made-up CSV: a quoted comma, a doubled quote, missing tokens and a fractional integer.
     with open(f"{folder}/a.csv", "w") as fh:
         fh.write('name,n,x\n"Abc, Republic of",12.0,1.5\n"Say ""hi""",NA,\nN/A,-2.5,nan\n')
-    df = files.read_csv(spark, folder, schema=__import__("pyspark.sql.types", fromlist=["x"]).StructType.fromDDL(
+    df = files.read_csv(spark, folder, schema=T.StructType.fromDDL(
         "name string, n bigint, x double"))
     rows = sorted(map(tuple, df.collect()), key=str)
     assert rows == sorted([("Abc, Republic of", 12, 1.5), ('Say "hi"', None, None), (None, -3, None)], key=str)
@@ -73,7 +73,6 @@ def test_to_decimal_and_width_error(spark):
 
 
 def test_split_by_type(spark):
-    from pyspark.sql import types as T
     df = spark.createDataFrame([(1.0, "a", 2)], "x double, s string, n long")
     floats, rest = clean.split_by_type(df, (T.DoubleType,))
     assert floats.columns == ["x"] and rest.columns == ["s", "n"]
@@ -82,7 +81,7 @@ def test_split_by_type(spark):
 def test_table_store_audit_and_positional_append(spark):
     import uuid
     store = TableStore(spark, f"audit_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="store-"))
-    store.create_empty("t", __import__("pyspark.sql.types", fromlist=["x"]).StructType.fromDDL("a string, b bigint"))
+    store.create_empty("t", T.StructType.fromDDL("a string, b bigint"))
     # Columns named differently bind by position.
     store.append("t", spark.createDataFrame([("x", 1)], "p string, q bigint"))
     assert [tuple(r) for r in store.read("t").collect()] == [("x", 1)]

@@ -1,5 +1,6 @@
 """Streaming summaries: the final result equals the batch result, also across a restart."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def test_weekly_cases_drop_reports_behind_watermark(spark):
             ("2021-06-01", "Abc", 1, "2021-06-02 00:00:00"), ("2021-06-02", "Abc", 2, "2021-06-03 00:00:00"),
             ("2021-03-03", "Abc", 100, "2021-06-04 00:00:00")]
     schema = summaries.feed_schema(covid.DAILY_CASES)
-    data = [(d, "AB", name, None, None, c, None, None, None, __import__("datetime").datetime.fromisoformat(t))
+    data = [(d, "AB", name, None, None, c, None, None, None, datetime.datetime.fromisoformat(t))
             for d, name, c, t in rows]
     frame = spark.createDataFrame(data, schema)
     for i in range(len(data)):

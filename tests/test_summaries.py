@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 import feedfold.plans as plans_pkg
 from feedfold.plans import jobs
