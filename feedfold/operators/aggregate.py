@@ -62,12 +62,13 @@ def aggregate_together(parts: list[tuple[str, DataFrame, Mapping[str, str]]],
     if len(names) != len(set(names)):
         raise ValueError("measure names must be unique across parts")
     stacked = None
-    for tag, frame, spec in parts:
+    for index, (tag, frame, spec) in enumerate(parts):
         projected = frame.select(
-            F.col(f"`{key_name}`"), F.lit(tag).alias("_part"),
+            F.col(f"`{key_name}`"), F.lit(index).alias("_part"),
             *[F.col(f"`{c}`") for c in spec])
         stacked = projected if stacked is None else stacked.unionByName(
             projected, allowMissingColumns=True)
     aggs = [measure(name, func) for _, _, spec in parts for name, func in spec.items()]
-    counts = [F.count_if(F.col("_part") == F.lit(tag)).alias(f"n_{tag}") for tag, _, _ in parts]
+    counts = [F.count_if(F.col("_part") == F.lit(index)).alias(f"n_{tag}")
+              for index, (tag, _, _) in enumerate(parts)]
     return stacked.groupBy(F.col(f"`{key_name}`")).agg(*aggs, *counts)
