@@ -21,7 +21,7 @@ from feedfold.plans import covid, summary
 from feedfold.plans.reports import CASE_MEASURES_IN_ORDER, keyed_case_reports
 from feedfold.plans.staging import staged_feed
 from feedfold.session import run_dir
-from feedfold.sources.feeds import read_table, table_path
+from feedfold.sources.feeds import read_table, read_table_if_present, table_path
 from feedfold.sources.tables import TableStore
 
 STAGING_NAMES = {covid.VACCINATIONS.table: "vaccinations", covid.DAILY_CASES.table: "daily_cases",
@@ -124,27 +124,30 @@ def incremental_stage(cases: DataFrame, store: TableStore, table: str = "daily_c
 
     The mark in effect is the stored one or, if a previous run stopped after appending but
     before storing its mark, the latest landing already staged, so no row is appended twice
-    and none is skipped.  Returns the rows this run appended (nine columns plus landed_at).
+    and none is skipped.  Marks are kept as microseconds since the epoch, so neither the
+    session nor the Python time zone plays a part.  Returns the rows this run appended (the
+    nine staging columns, filled, and landed_at).
     """
     spark = cases.sparkSession
     store.create_namespace()
-    marks = [default_mark]
+    if default_mark.tzinfo is None:
+        raise ValueError("the default high-water mark needs a time zone")
+    marks = [int(default_mark.timestamp()) * 1_000_000 + default_mark.microsecond]
     if store.exists(MARK_TABLE):
-        marks.append(store.read(MARK_TABLE).agg(F.max("mark")).first()[0])
+        marks.append(store.read(MARK_TABLE).agg(F.max("mark_us")).first()[0])
     if store.exists(table):
-        marks.append(store.read(table).agg(F.max("landed_at")).first()[0])
-    mark = max(m.astimezone(dt.timezone.utc) if m.tzinfo else m.replace(tzinfo=dt.timezone.utc)
-               for m in marks if m is not None)
-    mark_col = F.lit(mark).cast(T.TimestampType())
-    batch = clean.fill_missing(cases.where(F.col("landed_at") > mark_col)
-                               .select(*covid.DAILY_CASES.names, "landed_at"))
+        marks.append(store.read(table).agg(F.max(F.unix_micros("landed_at"))).first()[0])
+    mark_us = max(m for m in marks if m is not None)
+    after_mark = F.unix_micros("landed_at") > F.lit(mark_us)
+    batch = clean.fill_missing(cases.where(after_mark).select(*covid.DAILY_CASES.names, "landed_at"),
+                               covid.DAILY_CASES.names)
     if not store.exists(table):
         store.create_empty(table, batch.schema)
     store.append(table, batch)
-    appended = store.read(table).where(F.col("landed_at") > mark_col)
-    new_mark = appended.agg(F.max("landed_at").alias("mark"))
+    appended = store.read(table).where(after_mark)
+    new_mark = appended.agg(F.max(F.unix_micros("landed_at")).alias("mark_us"))
     if new_mark.first()[0] is not None:
-        store.replace(MARK_TABLE, spark.createDataFrame([(new_mark.first()[0],)], "mark timestamp"))
+        store.replace(MARK_TABLE, new_mark.select("mark_us", F.timestamp_micros("mark_us").alias("mark")))
     return appended
 
 
@@ -279,11 +282,8 @@ def land(spark: SparkSession, source: str, names: list[str], dest: str) -> DataF
     """
     results = []
     for name in names:
-        try:
-            df = read_table(spark, source, name)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        df = read_table_if_present(spark, source, name)
+        if df is None:
             results.append((name, None, "missing"))
             continue
         counter = Observation(f"land_{name}")

@@ -12,6 +12,7 @@ rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from feedfold.functions.dates import parse_report_date
 from feedfold.functions.values import trimmed_key
 from feedfold.operators.aggregate import aggregate_by
 from feedfold.plans import covid, summary
+from feedfold.sources.feeds import is_missing_path
 
 
 def feed_schema(feed: covid.Feed) -> T.StructType:
@@ -123,8 +125,8 @@ def late_data_windowed_cases(spark: SparkSession, landing: str, checkpoint: str,
     query.awaitTermination()
     try:
         return spark.read.parquet(output).drop("batch_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+    except AnalysisException as err:
+        if not is_missing_path(err):
             raise
         return spark.createDataFrame([], "country string, week_start date, week_end date, "
                                          "confirmed bigint, n_reports bigint")
