@@ -5,6 +5,8 @@ import re
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from feedfold.plans import landed_files
 from feedfold.sources.feeds import read_table
@@ -138,3 +140,42 @@ def test_case_summary_from_lines_matches_brute_force(spark, odd):
         totalconfirmed=("totalconfirmed", "max"), totalrecovered=("totalrecovered", "max")).reset_index()
     expected = expected.rename(columns={"k": "country_name"})
     assert_same_rows(landed_files.case_summary_from_lines(spark, odd), expected, key=["country_name"])
+
+
+_plain = st.text(alphabet='ab ,"-019\r﻿NAul/', max_size=6)
+_number = st.one_of(st.integers(-10 ** 12, 10 ** 12).map(str), st.sampled_from(sorted(TOKENS)), _plain)
+
+
+def _quote(s, q):
+    return '"' + s.replace('"', '""') + '"' if q or "," in s or '"' in s else s
+
+
+@st.composite
+def _line(draw):
+    kind = draw(st.integers(0, 9))
+    if kind == 0:
+        return draw(_plain)
+    n = draw(st.sampled_from([8, 9, 9, 9, 10]))
+    fields = []
+    for i in range(n):
+        text = draw(_number if i >= 3 else _plain)
+        fields.append(_quote(text, draw(st.booleans())) if '"' not in text or draw(st.booleans()) else text)
+    line = ",".join(fields)
+    return line + ("\r" if draw(st.booleans()) else "")
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_line(), min_size=1, max_size=80))
+def test_generated_lines_match_brute_force(spark, body):
+    header = ",".join(FIELDS)
+    # Made-up landed files: a header, then generated lines, some repeating the header.
+    lines = ["﻿" + header] + [header if i % 17 == 5 else l for i, l in enumerate(body)]
+    pdf = pd.DataFrame({"line_id": range(1, len(lines) + 1), "file_name": "g.csv",
+                        "line_no": range(1, len(lines) + 1), "line": lines})
+    parsed, quarantined, recon = brute_force(pdf)
+    df = spark.createDataFrame(pdf)
+    classified = landed_files.classified_case_lines(df)
+    from feedfold.operators import lines as line_ops
+    assert_same_rows(line_ops.parsed_rows(classified, FIELDS), parsed, key=["file_name", "line_no"])
+    assert_same_rows(line_ops.quarantined_rows(classified), quarantined, key=["line_id"])
+    assert_same_rows(line_ops.reconciliation(classified), recon, key=["file_name"])
