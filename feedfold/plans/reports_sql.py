@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed reports, one constant per report.
+"""Expected-result SQL (DuckDB dialect) for the feed reports, one constant per report.
 
 Each statement reads the landed tables as views named after them and states what the
 matching Spark job returns.  Tests run both and compare the rows.
