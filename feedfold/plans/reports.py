@@ -176,7 +176,11 @@ def latest_report_per_country_date(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_distinct_countries(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and estimated distinct upper-cased keys per feed (HyperLogLog++)."""
+    """Exact row count and estimated distinct upper-cased keys per feed (HyperLogLog++).
+
+    A relative standard deviation of 1 % puts a 5 % bound five deviations away; small key
+    counts are counted almost exactly by the sketch's sparse form.
+    """
     return _union([
         df.agg(F.count(F.lit(1)).alias("exact_rows"),
                F.approx_count_distinct(normalize_key(F.col(feed.key)), rsd).alias("approx_keys"))
@@ -184,11 +188,12 @@ def approx_distinct_countries(spark: SparkSession, folder: str, rsd: float = 0.0
         for feed, df in _feed_frames(spark, folder)])
 
 
-def approx_daily_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def approx_daily_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """Estimated median and 90th percentile of daily confirmed cases per upper-cased country.
 
     ``percentile_approx`` keeps a bounded sketch per key and merges sketches across tasks,
-    so a key with a third of all rows needs no more memory than any other.
+    so a key with a third of all rows needs no more memory than any other.  Its rank error is
+    at most n / ``accuracy``: 0.1 % of each key's values by default, inside a 1 % target.
     """
     cases = read_table(spark, folder, covid.DAILY_CASES.table)
     q = F.percentile_approx(F.col("dailyconfirmed"), [0.5, 0.9], accuracy)
