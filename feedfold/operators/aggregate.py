@@ -49,26 +49,41 @@ def aggregate_by(df: DataFrame, key: str | Column, spec: Mapping[str, str],
 
 
 def aggregate_together(parts: list[tuple[str, DataFrame, Mapping[str, str]]],
-                       key_name: str) -> DataFrame:
-    """Aggregate several keyed inputs in one pass and one shuffle.
+                       key_name: str, per_part: bool = True) -> DataFrame:
+    """Aggregate several keyed inputs and line their measures up on the key.
 
     Each part is ``(tag, frame, spec)`` where the frame holds ``key_name`` and the spec's
-    columns; output names must be unique across parts.  The parts are stacked with
-    ``unionByName`` (missing columns are null), so each measure only sees its own part's
-    rows, and one ``groupBy`` computes every measure plus ``n_<tag>``, the part's row count
-    per key.  This replaces one aggregate and one join per part by a single exchange.
+    columns; output names must be unique across parts.  Besides the measures, ``n_<tag>``
+    counts each part's rows per key (0 when the key is absent from that part).
+
+    With ``per_part`` (the default) every part is aggregated on its own, so each row only
+    updates its own part's measures, and the small per-key results are stacked and combined
+    by one more grouping over a few rows per key: no join, and only partial aggregates cross
+    the network.  Without it the raw parts are stacked (missing columns null) and grouped
+    once; that single aggregate is what a streaming query can keep as state.
     """
     names = [name for _, _, spec in parts for name in spec]
     if len(names) != len(set(names)):
         raise ValueError("measure names must be unique across parts")
+    if not per_part:
+        stacked = None
+        for index, (tag, frame, spec) in enumerate(parts):
+            projected = frame.select(
+                F.col(f"`{key_name}`"), F.lit(index).alias("_part"),
+                *[F.col(f"`{c}`") for c in spec])
+            stacked = projected if stacked is None else stacked.unionByName(
+                projected, allowMissingColumns=True)
+        aggs = [measure(name, func) for _, _, spec in parts for name, func in spec.items()]
+        counts = [F.count_if(F.col("_part") == F.lit(index)).alias(f"n_{tag}")
+                  for index, (tag, _, _) in enumerate(parts)]
+        return stacked.groupBy(F.col(f"`{key_name}`")).agg(*aggs, *counts)
     stacked = None
-    for index, (tag, frame, spec) in enumerate(parts):
-        projected = frame.select(
-            F.col(f"`{key_name}`"), F.lit(index).alias("_part"),
-            *[F.col(f"`{c}`") for c in spec])
-        stacked = projected if stacked is None else stacked.unionByName(
-            projected, allowMissingColumns=True)
-    aggs = [measure(name, func) for _, _, spec in parts for name, func in spec.items()]
-    counts = [F.count_if(F.col("_part") == F.lit(index)).alias(f"n_{tag}")
-              for index, (tag, _, _) in enumerate(parts)]
-    return stacked.groupBy(F.col(f"`{key_name}`")).agg(*aggs, *counts)
+    for tag, frame, spec in parts:
+        per_key = frame.groupBy(F.col(f"`{key_name}`")).agg(
+            *[measure(name, func) for name, func in spec.items()],
+            F.count(F.lit(1)).alias(f"n_{tag}"))
+        stacked = per_key if stacked is None else stacked.unionByName(per_key, allowMissingColumns=True)
+    # Each key has at most one row per part, so max() just picks that part's value.
+    combined = [F.max(F.col(f"`{name}`")).alias(name) for name in names]
+    counts = [F.coalesce(F.max(f"n_{tag}"), F.lit(0)).alias(f"n_{tag}") for tag, _, _ in parts]
+    return stacked.groupBy(F.col(f"`{key_name}`")).agg(*combined, *counts)

@@ -92,15 +92,18 @@ def _finish(combined: DataFrame) -> DataFrame:
 
 
 def country_summary(vaccinations: DataFrame, cases: DataFrame, indicators: DataFrame,
-                    compat: bool = False, how: str = "inner") -> DataFrame:
+                    compat: bool = False, how: str = "inner", per_part: bool = True) -> DataFrame:
     """One 54-column row per country.
 
     ``how='inner'`` keeps countries present in all three feeds; ``how='outer'`` keeps every
     country of any feed, with nulls for the measures of feeds that lack it.  ``compat`` keeps
     indicator locations in their written case and cuts vaccination countries to 20
-    characters before matching.  The three feeds are aggregated in one pass and one shuffle.
+    characters before matching.  Each feed is aggregated on its own and the per-country
+    results are lined up by a small final grouping; ``per_part=False`` aggregates the stacked
+    feeds at once instead, the form a streaming query keeps as state.
     """
-    combined = aggregate_together(_summary_parts(vaccinations, cases, indicators, compat), "country")
+    combined = aggregate_together(_summary_parts(vaccinations, cases, indicators, compat), "country",
+                                  per_part=per_part)
     if how == "inner":
         combined = combined.where((F.col("n_vaccinations") > 0) & (F.col("n_cases") > 0)
                                   & (F.col("n_indicators") > 0))

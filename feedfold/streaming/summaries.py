@@ -72,12 +72,12 @@ def streaming_country_summary(spark: SparkSession, landings: dict[str, str], che
     """Maintain the three-feed country summary while the feeds land.
 
     ``landings`` maps each feed's table name to its landing folder.  The three streams are
-    stacked and aggregated together, as in the batch summary; a country appears once all
+    stacked and aggregated together in one stateful aggregate; a country appears once all
     three feeds have rows for it.
     """
     streams = [read_feed_stream(spark, feed, landings[feed.table], max_files_per_trigger)
                for feed in covid.FEEDS]
-    result = summary.country_summary(*streams)
+    result = summary.country_summary(*streams, per_part=False)
     _run_complete(result, checkpoint, output, "country_summary")
     return spark.read.parquet(output)
 

@@ -29,9 +29,11 @@ def test_summary_matches_sql(spark, name, job, key, tol, folder):
     assert_same_rows(job(spark, path), expected, key=key, abs_tol=tol)
 
 
-def test_summary_plan_has_one_exchange_and_no_python(spark, sf001):
+def test_summary_plan_shuffles_once_per_feed_and_has_no_python(spark, sf001):
     plan = jobs.run_country_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    # One exchange of partial aggregates per feed; the stacked per-key results keep that
+    # hash partitioning, so lining them up needs no further exchange.
+    assert plan.count("Exchange") == 3
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
