@@ -72,6 +72,7 @@ JOBS = {
     "dedupe_column_values": analytics.dedupe_column_values,
     "weekly_case_trend": trends.weekly_case_trend,
     "vaccination_coverage": trends.vaccination_coverage,
+    "published_rejects": pipeline.published_rejects,
 }
 
 

@@ -233,6 +233,22 @@ def published_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def too_long_key() -> F.Column:
+    return F.length("country") > F.lit(covid.PUBLISHED_KEY_WIDTH)
+
+
+def summary_rejects(summary_rows: DataFrame) -> DataFrame:
+    """(country, n_chars, reason) for summary keys longer than the published key width."""
+    return summary_rows.where(too_long_key()).select(
+        "country", F.length("country").alias("n_chars"),
+        F.lit(f"key longer than {covid.PUBLISHED_KEY_WIDTH} characters").alias("reason"))
+
+
+def published_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Country keys of the summary that the published table cannot hold, with the reason."""
+    return summary_rejects(summary.country_summary(*[read_table(spark, folder, f.table) for f in covid.FEEDS]))
+
+
 def publish(summary_rows: DataFrame, store: TableStore, name: str = SUMMARY_TABLE,
             rejects: str = REJECTS_TABLE) -> DataFrame:
     """Replace the published summary table and return it read back.
@@ -243,10 +259,8 @@ def publish(summary_rows: DataFrame, store: TableStore, name: str = SUMMARY_TABL
     """
     store.create_namespace()
     built = store.replace(f"{name}_build", summary_rows)
-    too_long = F.length("country") > F.lit(covid.PUBLISHED_KEY_WIDTH)
-    store.replace(rejects, built.where(too_long).select(
-        "country", F.lit(f"key longer than {covid.PUBLISHED_KEY_WIDTH} characters").alias("reason")))
-    return store.replace(name, published_types(built.where(~too_long)))
+    store.replace(rejects, summary_rejects(built))
+    return store.replace(name, published_types(built.where(~too_long_key())))
 
 
 def publish_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -208,3 +208,13 @@ SELECT l.country, l.report_date, l.people_vaccinated, l.people_fully_vaccinated,
        CASE WHEN p.population > 0 THEN l.people_fully_vaccinated / p.population END AS fully_vaccinated_share
 FROM latest l LEFT JOIN pop p ON p.country = l.country
 """
+
+# Summary keys longer than the 30 characters the published table holds.
+PUBLISHED_REJECTS_SQL = """
+SELECT country, CAST(length(country) AS INTEGER) AS n_chars, 'key longer than 30 characters' AS reason
+FROM (SELECT DISTINCT upper(CASE WHEN country IS NULL OR country = '' THEN '0' ELSE country END) AS country
+      FROM vaccination_reports) v
+WHERE length(country) > 30
+  AND country IN (SELECT upper(CASE WHEN country_name IS NULL OR country_name = '' THEN '0' ELSE country_name END) FROM case_reports)
+  AND country IN (SELECT upper(CASE WHEN location IS NULL OR location = '' THEN '0' ELSE location END) FROM indicator_reports)
+"""
