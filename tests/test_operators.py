@@ -88,3 +88,11 @@ def test_table_store_audit_and_positional_append(spark):
     assert [tuple(r) for r in store.audit().collect()] == [("t", 1, 2)]
     with pytest.raises(ValueError):
         store.append("t", spark.createDataFrame([("x",)], "p string"))
+
+
+def test_command_line_runner_writes_a_job_result(spark, odd):
+    from feedfold.__main__ import JOBS, main
+    out = tempfile.mkdtemp(prefix="cli-") + "/result"
+    assert main(["case_summary", odd, out]) == 0
+    written = spark.read.parquet(out)
+    assert written.exceptAll(JOBS["case_summary"](spark, odd)).count() == 0

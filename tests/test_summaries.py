@@ -109,3 +109,49 @@ def test_blank_country_in_all_feeds_gives_key_zero(spark):
     rows = summary.country_summary(vac, cases, ind).collect()
     assert [r.country for r in rows] == ["0"]
     assert len(rows[0]) == 54
+
+
+def _full_width(spark, feed, rows):
+    from feedfold.plans import covid
+    from pyspark.sql import types as T
+    schema = covid.landed_schema(feed)
+    full = []
+    for given in rows:
+        full.append(tuple(given.get(f.name) if not isinstance(f.dataType, T.DoubleType) or given.get(f.name) is None
+                          else float(given[f.name]) for f in schema.fields))
+    return spark.createDataFrame(full, schema)
+
+
+def test_golden_case(spark):
+    """A hand-checked case: filled means, rounding before summing, half-even output, key quirks."""
+    from feedfold.plans import covid, summary
+    # Made-up feed rows; every column not given is missing.
+    v_rows = [("India", 100, 10, 0.5), ("India", 300, None, 1.49), ("india", None, 21, 2.5),
+              ("Ireland", 50, 5, 0.4), ("Peru", 7, 7, 7), ("Cote d'Ivoire", 8, 1, 1.5),
+              ("Bosnia and Herzegovina", 9, 3, 1), (None, 1, 1, 1)]
+    vac = _full_width(spark, covid.VACCINATIONS, [
+        {"country": c, "total_vaccinations": t, "daily_vaccinations": d, "people_vaccinated_per_hundred": p}
+        for c, t, d, p in v_rows])
+    c_rows = [("India", 1, 1), ("INDIA", 2, 3), ("India", None, None), ("Ireland", 4, 4),
+              ("Cote d'Ivoire", 6, 6), ("Bosnia and Herzegovina", 2, 2), ("Chad", 5, 5)]
+    cases = _full_width(spark, covid.DAILY_CASES, [
+        {"country_name": c, "dailyconfirmed": d, "totalconfirmed": t} for c, d, t in c_rows])
+    i_rows = [("INDIA", 1, 0.25, 1000), ("INDIA", 2, None, 1200), ("Ireland", 3, 50.5, 500),
+              ("COTE D'IVOIRE", 0, 10, 260), ("BOSNIA AND HERZEGOVINA", 4, 20, 330), ("CHAD", 1, 5, 160),
+              ("PERU", 9, 80, 320), ("WORLD", 20, None, 7800000000)]
+    ind = _full_width(spark, covid.INDICATORS, [
+        {"location": l, "new_deaths": n, "stringency_index": s, "population": p} for l, n, s, p in i_rows])
+    cols = ["total_vaccinations", "daily_vaccinations", "people_vaccinated_per_hundred", "dailyconfirmed",
+            "totalconfirmed", "new_deaths", "stringency_index", "population"]
+    got = {r.country: tuple(r[c] for c in cols) for r in summary.country_summary(vac, cases, ind).collect()}
+    assert got == {
+        "BOSNIA AND HERZEGOVINA": (9, 3.0, 1, 2.0, 2, 4, 20.0, 330),
+        "COTE D'IVOIRE": (8, 1.0, 2, 6.0, 6, 0, 10.0, 260),
+        "INDIA": (300, 10.33, 5, 1.0, 3, 3, 0.12, 1200),
+        "IRELAND": (50, 5.0, 0, 4.0, 4, 3, 50.5, 500),
+    }
+    row = summary.country_summary(vac, cases, ind).where("country = 'INDIA'").first()
+    others = [c for c in covid.SUMMARY_COLUMNS if c not in cols and c != "country"]
+    assert all(row[c] == 0 for c in others)
+    compat = {r.country for r in summary.country_summary(vac, cases, ind, compat=True).collect()}
+    assert compat == {"COTE D'IVOIRE", "INDIA"}
