@@ -73,6 +73,7 @@ JOBS = {
     "weekly_case_trend": trends.weekly_case_trend,
     "vaccination_coverage": trends.vaccination_coverage,
     "published_rejects": pipeline.published_rejects,
+    "stale_countries": reports.stale_countries,
 }
 
 

@@ -201,3 +201,19 @@ def approx_daily_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
             .groupBy(normalize_key(F.col("country_name")).alias("country_name"))
             .agg(F.count("dailyconfirmed").alias("n_values"), q.alias("_q"))
             .select("country_name", "n_values", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def stale_countries(spark: SparkSession, folder: str, stale_days: int = 30) -> DataFrame:
+    """Per feed and trimmed key: how far its latest landing trails the feed's latest landing.
+
+    ``days_behind`` is the gap in whole days (24-hour periods); ``is_stale`` marks gaps over
+    ``stale_days``.  The feed-wide latest landing is a one-row-per-feed aggregate joined back
+    to the per-country rows, both far smaller than the feeds.
+    """
+    fresh = country_freshness(spark, folder)
+    feed_latest = fresh.groupBy("feed").agg(F.max("last_landed_at").alias("feed_last_landed_at"))
+    gap_us = F.unix_micros("feed_last_landed_at") - F.unix_micros("last_landed_at")
+    days_behind = F.floor(gap_us / F.lit(MICROS_PER_DAY)).cast("bigint")
+    return (fresh.join(feed_latest, on="feed")
+            .select("feed", "country", "last_landed_at", "feed_last_landed_at",
+                    days_behind.alias("days_behind"), (days_behind > F.lit(stale_days)).alias("is_stale")))

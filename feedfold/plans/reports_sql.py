@@ -218,3 +218,13 @@ WHERE length(country) > 30
   AND country IN (SELECT upper(CASE WHEN country_name IS NULL OR country_name = '' THEN '0' ELSE country_name END) FROM case_reports)
   AND country IN (SELECT upper(CASE WHEN location IS NULL OR location = '' THEN '0' ELSE location END) FROM indicator_reports)
 """
+
+# Per feed and trimmed key, whole days between its latest landing and the feed's latest landing.
+STALE_COUNTRIES_SQL = f"""
+WITH fresh AS ({COUNTRY_FRESHNESS_SQL}),
+feed_latest AS (SELECT feed, max(last_landed_at) AS feed_last_landed_at FROM fresh GROUP BY feed)
+SELECT f.feed, f.country, f.last_landed_at, l.feed_last_landed_at,
+       CAST(floor((epoch_us(l.feed_last_landed_at) - epoch_us(f.last_landed_at)) / 86400000000) AS BIGINT) AS days_behind,
+       floor((epoch_us(l.feed_last_landed_at) - epoch_us(f.last_landed_at)) / 86400000000) > 30 AS is_stale
+FROM fresh f JOIN feed_latest l ON l.feed = f.feed
+"""
