@@ -20,8 +20,9 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ``nodes`` has (node, label) with label null for nodes that only connect others;
     ``edges`` has (src, dst) and is treated as undirected.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct()
+    both = (edges.select("src", "dst")
+            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .distinct().checkpoint())
     labels = nodes.select("node", "label")
     previous = None
     for round_no in range(1, max_rounds + 1):

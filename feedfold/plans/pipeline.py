@@ -132,12 +132,16 @@ def incremental_stage(cases: DataFrame, store: TableStore, table: str = "daily_c
     store.create_namespace()
     if default_mark.tzinfo is None:
         raise ValueError("the default high-water mark needs a time zone")
-    marks = [int(default_mark.timestamp()) * 1_000_000 + default_mark.microsecond]
+    mark_us = int(default_mark.timestamp()) * 1_000_000 + default_mark.microsecond
     if store.exists(MARK_TABLE):
-        marks.append(store.read(MARK_TABLE).agg(F.max("mark_us")).first()[0])
+        stored = store.read(MARK_TABLE).agg(F.max("mark_us")).first()[0]
+        mark_us = max(mark_us, stored if stored is not None else mark_us)
     if store.exists(table):
-        marks.append(store.read(table).agg(F.max(F.unix_micros("landed_at"))).first()[0])
-    mark_us = max(m for m in marks if m is not None)
+        # Rows staged after the stored mark exist only if a run stopped before storing its
+        # mark; the filter lets Parquet statistics skip every older row group.
+        staged = (store.read(table).where(F.unix_micros("landed_at") > F.lit(mark_us))
+                  .agg(F.max(F.unix_micros("landed_at"))).first()[0])
+        mark_us = max(mark_us, staged if staged is not None else mark_us)
     after_mark = F.unix_micros("landed_at") > F.lit(mark_us)
     batch = clean.fill_missing(cases.where(after_mark).select(*covid.DAILY_CASES.names, "landed_at"),
                                covid.DAILY_CASES.names)
@@ -181,13 +185,14 @@ def upsert_by_landing_day(cases: DataFrame, store: TableStore, table: str = "dai
     keyed = keyed_case_reports(cases).withColumn("_day", landing_day(F.col("landed_at")))
     order = ["landed_at", *CASE_MEASURES_IN_ORDER]
     columns = ["country", "report_date", *CASE_MEASURES_IN_ORDER, "landed_at"]
+    # Landing days are bounded by the calendar, not by the data: a small list on the driver.
+    days = sorted(r[0] for r in keyed.select("_day").distinct().collect())
     while True:
         version, merged = 0, set()
         if store.exists(LOG_TABLE):
             log = store.read(LOG_TABLE).collect()
             merged = {r.batch_day for r in log}
             version = max((r.version for r in log), default=0)
-        days = sorted(r[0] for r in keyed.select("_day").distinct().collect())
         pending = [d for d in days if d not in merged]
         if max_days_per_commit:
             pending = pending[:max_days_per_commit]
