@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,15 +43,14 @@ def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
 def stage_feed(df: DataFrame, feed: covid.Feed, store: TableStore, table_name: str) -> DataFrame:
     """Stage one raw feed and report (table_name, n_rows, n_columns, n_missing_before, n_missing_after).
 
-    Missing values before filling are observed while the table is written, so the raw feed
-    is read once; rows and missing values after filling are counted on the table read back.
+    Missing values before filling are counted by an aggregate over the raw columns (not by
+    observing the write, whose accumulators could count a re-executed stage twice); rows and
+    missing values after filling are counted on the table read back.
     """
     require_declared_columns(df, feed.columns, feed.table)
     raw = df.select(*feed.names)
-    before = Observation(f"missing_before_{table_name}")
-    observed = raw.observe(before, profile.missing_total(raw).alias("n"))
-    table = store.replace(table_name, staged_feed(observed, feed))
-    n_before = before.get["n"]
+    n_before = raw.agg(profile.missing_total(raw).alias("n")).first()["n"]
+    table = store.replace(table_name, staged_feed(raw, feed))
     return table.agg(F.count(F.lit(1)).alias("n_rows"),
                      profile.missing_total(table).alias("n_missing_after")).select(
         F.lit(table_name).alias("table_name"), "n_rows",
@@ -296,7 +295,7 @@ LANDED_DATASETS = [covid.VACCINATIONS.table, covid.DAILY_CASES.table, covid.INDI
 def land(spark: SparkSession, source: str, names: list[str], dest: str) -> DataFrame:
     """Copy each named dataset to ``dest/name``, replacing an earlier copy.
 
-    Returns (dataset, n_rows, status): rows counted while writing, or a null count and
+    Returns (dataset, n_rows, status): rows counted on the written copy, or a null count and
     'missing' when the source does not exist; a missing source does not stop the others.
     """
     results = []
@@ -305,10 +304,9 @@ def land(spark: SparkSession, source: str, names: list[str], dest: str) -> DataF
         if df is None:
             results.append((name, None, "missing"))
             continue
-        counter = Observation(f"land_{name}")
-        df.observe(counter, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            f"{dest.rstrip('/')}/{name}")
-        results.append((name, counter.get["n"], "ok"))
+        target = f"{dest.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(target)
+        results.append((name, spark.read.parquet(target).count(), "ok"))
     return spark.createDataFrame(results, "dataset string, n_rows bigint, status string")
 
 
