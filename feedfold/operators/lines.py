@@ -53,30 +53,32 @@ def classify_lines(lines: DataFrame, columns: list[str], numeric: list[str],
     firsts = (stripped.groupBy(file_col)
               .agg(F.min(line_no_col).alias("_first_no"),
                    F.min_by("_text", line_no_col).alias("_header")))
-    joined = stripped.join(firsts, on=file_col, how="inner")
+    # Split and check every line before the join, so that the split is computed once per
+    # line; predicates pushed into the join then see plain columns, not the split expression.
     n_quotes = F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))
-    fields = F.when(n_quotes % 2 == 0, split_fields(F.col("_text")))
-    with_fields = joined.withColumn("_fields", fields)
-    width_ok = F.size("_fields") == len(columns)
+    with_fields = stripped.withColumn("_fields", F.when(n_quotes % 2 == 0, split_fields(F.col("_text"))))
+    width_ok = F.coalesce(F.size("_fields") == len(columns), F.lit(False))
     number_ok = F.lit(True)
     for name in numeric:
-        value = F.col("_fields")[columns.index(name)]
+        value = F.try_element_at(F.col("_fields"), F.lit(columns.index(name) + 1))
         number_ok = number_ok & (_is_token(value) | (value.rlike(_INTEGER)
                                                      & value.try_cast("bigint").isNotNull()))
+    checked = (with_fields.withColumn("_width_ok", width_ok)
+               .withColumn("_valid", F.col("_width_ok") & F.coalesce(number_ok, F.lit(False))))
+    joined = checked.join(firsts, on=file_col, how="inner")
     kind = (F.when((F.col(line_no_col) == F.col("_first_no")) | (F.col("_text") == F.col("_header")),
                    F.lit("header"))
             .when(F.col("_text") == "", F.lit("empty"))
-            .when(F.coalesce(width_ok, F.lit(False)) & number_ok, F.lit("data"))
+            .when(F.col("_valid"), F.lit("data"))
             .otherwise(F.lit("quarantined")))
     reason = F.when(F.col("_kind") == "quarantined",
-                    F.when(F.coalesce(width_ok, F.lit(False)), F.lit("bad_number"))
-                    .otherwise(F.lit("field_count")))
+                    F.when(F.col("_width_ok"), F.lit("bad_number")).otherwise(F.lit("field_count")))
     typed = []
     for i, name in enumerate(columns):
-        value = F.col("_fields")[i]
+        value = F.try_element_at(F.col("_fields"), F.lit(i + 1))
         parsed = value.try_cast("bigint") if name in numeric else value
         typed.append(F.when((F.col("_kind") == "data") & ~_is_token(value), parsed).alias(name))
-    return (with_fields.withColumn("_kind", kind)
+    return (joined.withColumn("_kind", kind)
             .select(*[F.col(c) for c in lines.columns], F.col("_kind").alias("kind"),
                     reason.alias("reason"), *typed))
 
