@@ -9,9 +9,20 @@ def test_run_dirs_are_fresh_folders_under_the_shared_folder(spark):
     assert a != b and a.startswith(base + "/job-") and b.startswith(base + "/job-")
 
 
-def test_shared_dir_is_required(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    if spark.conf.get("spark.checkpoint.dir", None):
-        pytest.skip("the session names its shared folder in its configuration")
+class _Unset:
+    """A stand-in session whose configuration names no shared folder."""
+
+    class conf:
+        @staticmethod
+        def get(key, default=None):
+            return default
+
+    class sparkContext:
+        @staticmethod
+        def getCheckpointDir():
+            return None
+
+
+def test_shared_dir_is_required():
     with pytest.raises(RuntimeError):
-        shared_dir(spark)
+        shared_dir(_Unset())
