@@ -40,6 +40,12 @@ def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
 # --- staging -----------------------------------------------------------------------------
 
 
+def write_staged(df: DataFrame, feed: covid.Feed, store: TableStore, table_name: str) -> DataFrame:
+    """Replace one staging table with the feed's declared columns, filled and conformed."""
+    require_declared_columns(df, feed.columns, feed.table)
+    return store.replace(table_name, staged_feed(df.select(*feed.names), feed))
+
+
 def stage_feed(df: DataFrame, feed: covid.Feed, store: TableStore, table_name: str) -> DataFrame:
     """Stage one raw feed and report (table_name, n_rows, n_columns, n_missing_before, n_missing_after).
 
@@ -50,7 +56,7 @@ def stage_feed(df: DataFrame, feed: covid.Feed, store: TableStore, table_name: s
     require_declared_columns(df, feed.columns, feed.table)
     raw = df.select(*feed.names)
     n_before = raw.agg(profile.missing_total(raw).alias("n")).first()["n"]
-    table = store.replace(table_name, staged_feed(raw, feed))
+    table = write_staged(raw, feed, store, table_name)
     return table.agg(F.count(F.lit(1)).alias("n_rows"),
                      profile.missing_total(table).alias("n_missing_after")).select(
         F.lit(table_name).alias("table_name"), "n_rows",
@@ -275,8 +281,7 @@ def publish_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh(feeds: dict[str, DataFrame], staging: TableStore, published: TableStore) -> DataFrame:
     """Full refresh: stage the raw feeds, build the summary from the staged tables, publish it."""
-    stage_all_feeds(feeds, staging).collect()
-    staged = [staging.read(STAGING_NAMES[f.table]) for f in covid.FEEDS]
+    staged = [write_staged(feeds[f.table], f, staging, STAGING_NAMES[f.table]) for f in covid.FEEDS]
     return publish(summary.country_summary(*staged), published)
 
 
