@@ -22,7 +22,7 @@ from feedfold.plans.reports import CASE_MEASURES_IN_ORDER, keyed_case_reports
 from feedfold.plans.staging import staged_feed
 from feedfold.session import run_dir
 from feedfold.sources.feeds import read_table, read_table_if_present, table_path
-from feedfold.sources.tables import TableStore
+from feedfold.sources.tables import JdbcStore, TableStore
 
 STAGING_NAMES = {covid.VACCINATIONS.table: "vaccinations", covid.DAILY_CASES.table: "daily_cases",
                  covid.INDICATORS.table: "indicators"}
@@ -259,16 +259,35 @@ def published_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return summary_rejects(summary.country_summary(*[read_table(spark, folder, f.table) for f in covid.FEEDS]))
 
 
-def publish(summary_rows: DataFrame, store: TableStore, name: str = SUMMARY_TABLE,
+def published_column_types() -> str:
+    """Declared column types of the published table, for a JDBC target to create it with."""
+    types = []
+    for name in covid.SUMMARY_COLUMNS:
+        if name == "country":
+            types.append(f"country VARCHAR({covid.PUBLISHED_KEY_WIDTH})")
+        elif name in covid.PUBLISHED_INTEGER_MEASURES:
+            types.append(f"{name} BIGINT")
+        else:
+            types.append(f"{name} DECIMAL(20,2)")
+    return ", ".join(types)
+
+
+def publish(summary_rows: DataFrame, store: TableStore | JdbcStore, name: str = SUMMARY_TABLE,
             rejects: str = REJECTS_TABLE) -> DataFrame:
     """Replace the published summary table and return it read back.
 
     Keys longer than the published key width are not published; they are written to the
-    ``rejects`` table with the reason.  The summary is written once to the store first, so
-    that both tables come from the same rows without computing them twice.
+    ``rejects`` table with the reason.  The summary is checkpointed first (in the shared
+    folder), so both tables come from the same rows without computing them twice and a
+    lost executor does not recompute the feeds.  ``store`` is a catalog namespace, or a JDBC
+    database where the table is created with the published column types.
     """
+    built = summary_rows.checkpoint()
+    if isinstance(store, JdbcStore):
+        store.replace(rejects, summary_rejects(built))
+        return store.replace(name, published_types(built.where(~too_long_key())),
+                             column_types=published_column_types())
     store.create_namespace()
-    built = store.replace(f"{name}_build", summary_rows)
     store.replace(rejects, summary_rejects(built))
     return store.replace(name, published_types(built.where(~too_long_key())))
 
