@@ -154,9 +154,10 @@ def incremental_stage(cases: DataFrame, store: TableStore, table: str = "daily_c
         store.create_empty(table, batch.schema)
     store.append(table, batch)
     appended = store.read(table).where(after_mark)
-    new_mark = appended.agg(F.max(F.unix_micros("landed_at")).alias("mark_us"))
-    if new_mark.first()[0] is not None:
-        store.replace(MARK_TABLE, new_mark.select("mark_us", F.timestamp_micros("mark_us").alias("mark")))
+    new_mark = appended.agg(F.max(F.unix_micros("landed_at")).alias("mark_us")).first()[0]
+    if new_mark is not None:
+        store.replace(MARK_TABLE, spark.createDataFrame([(new_mark,)], "mark_us bigint")
+                      .select("mark_us", F.timestamp_micros("mark_us").alias("mark")))
     return appended
 
 
