@@ -40,11 +40,16 @@ def json_string_value(raw: Column) -> Column:
 
 
 def json_members(doc: Column) -> Column:
-    """Array of (key, raw) structs for the document's top-level members, in written order."""
+    """Array of (key, raw) structs for the document's top-level members, in written order.
+
+    A key written more than once keeps only its last value, as JSON readers do.
+    """
     keys = F.regexp_extract_all(doc, F.lit(_MEMBER), 1)
     raws = F.regexp_extract_all(doc, F.lit(_MEMBER), 2)
-    return F.transform(F.arrays_zip(keys.alias("key"), raws.alias("raw")),
-                       lambda m: F.struct(json_string_value(m["key"]).alias("key"), m["raw"].alias("raw")))
+    members = F.transform(F.arrays_zip(keys.alias("key"), raws.alias("raw")),
+                          lambda m: F.struct(json_string_value(m["key"]).alias("key"), m["raw"].alias("raw")))
+    return F.filter(members, lambda m, i: ~F.exists(
+        F.slice(members, i + 2, F.greatest(F.size(members), F.lit(1))), lambda later: later["key"] == m["key"]))
 
 
 def json_kind(raw: Column) -> Column:

@@ -103,3 +103,14 @@ def test_stage_documents_counts(spark, odd):
     rows = {r.collection: r for r in doc_jobs.stage_documents(spark, odd).collect()}
     assert {k: v.n_rows for k, v in rows.items()} == expected
     assert rows["daily_cases"].n_columns == 9 and rows["vaccinations"].n_columns == 15
+
+
+def test_repeated_key_keeps_the_last_value(spark):
+    from pyspark.sql import types as T
+    from feedfold.operators.documents import decode_documents, key_profile
+    # Made-up documents; the second writes "n" twice.
+    df = spark.createDataFrame([("c", '{"n": 1}'), ("c", '{"n": "x", "m": 2, "n": 5}')], "collection string, doc string")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("m", T.LongType())])
+    assert sorted(map(tuple, decode_documents(df, schema).collect())) == [(1, None), (5, 2)]
+    profile = {r.key_name: r for r in key_profile(df, "collection").collect()}
+    assert profile["n"].n_present == 2 and profile["n"].n_number == 2 and profile["n"].n_string == 0

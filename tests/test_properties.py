@@ -142,3 +142,20 @@ def test_report_dates_match_strptime(spark, texts):
     rows = df.select("i", parse_report_date(F.col("t")).alias("d"), date_format_label(F.col("t")).alias("f")).collect()
     for r in rows:
         assert (r.d, r.f) == py_date(texts[r.i]), texts[r.i]
+
+
+pairs = st.lists(st.lists(st.tuples(st.sampled_from(KEYS), values), max_size=6), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(pairs)
+def test_repeated_keys_follow_python_json(spark, docs):
+    texts = ["{" + ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in d) + "}" for d in docs]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, doc string")
+    rows = df.select("i", F.transform(json_members(F.col("doc")),
+                                      lambda m: F.struct(m["key"], json_kind(m["raw"]))).alias("m")).collect()
+    for r in rows:
+        parsed = json.loads(texts[r.i])
+        kinds = {k: ("null" if v is None else "boolean" if isinstance(v, bool) else
+                     "string" if isinstance(v, str) else "number") for k, v in parsed.items()}
+        assert dict((x[0], x[1]) for x in r.m) == kinds and len(r.m) == len(kinds)
