@@ -96,3 +96,12 @@ def test_command_line_runner_writes_a_job_result(spark, odd):
     assert main(["case_summary", odd, out]) == 0
     written = spark.read.parquet(out)
     assert written.exceptAll(JOBS["case_summary"](spark, odd)).count() == 0
+
+
+def test_conform_text_into_integers(spark):
+    layout = [("n", "int")]
+    ok = spark.createDataFrame([("12.0",), ("2.5",), ("-2.5",), ("7800000000",)], "x string")
+    assert [r.n for r in clean.conform(ok, layout).collect()] == [12, 3, -3, 7800000000]
+    bad = spark.createDataFrame([("abc",)], "x string")
+    with pytest.raises(Exception):
+        clean.conform(bad, layout).collect()
