@@ -39,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = _context_checkpoint_dir(spark)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor can reach")
@@ -49,3 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder set with ``setCheckpointDir``; sessions without a local context have none."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
