@@ -66,8 +66,3 @@ def round_half_even(col: Column, scale: int = 2) -> Column:
 def cut_width(col: Column, width: int) -> Column:
     """Keep the first ``width`` characters (code points) of a text value; nulls stay null."""
     return F.when(F.length(col) > width, F.substring(col, 1, width)).otherwise(col)
-
-
-def json_integer_text(col: Column) -> Column:
-    """A bigint from text of an optional minus sign and digits, else null."""
-    return F.when(col.rlike(r"^-?[0-9]+$"), col.try_cast(T.LongType()))

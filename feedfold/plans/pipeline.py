@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedfold.operators import clean, profile
-from feedfold.operators.latest import latest_per_key
+from feedfold.operators.latest import latest_per_key, merge_latest
 from feedfold.operators.schema_check import require_declared_columns
 from feedfold.plans import covid, summary
 from feedfold.plans.reports import CASE_MEASURES_IN_ORDER, keyed_case_reports
@@ -205,11 +205,11 @@ def upsert_by_landing_day(cases: DataFrame, store: TableStore, table: str = "dai
         if not pending:
             break
         batch = keyed.where(F.col("_day").isin(pending))
-        merged_rows = latest_per_key(batch, ["country", "report_date"], order)
         if version:
-            current = store.read(f"{table}_v{version}")
-            merged_rows = latest_per_key(current.select(*merged_rows.columns).unionByName(merged_rows),
-                                         ["country", "report_date"], order)
+            merged_rows = merge_latest(store.read(f"{table}_v{version}"), batch,
+                                       ["country", "report_date"], order)
+        else:
+            merged_rows = latest_per_key(batch, ["country", "report_date"], order)
         store.replace(f"{table}_v{version + 1}", merged_rows.select(*columns))
         entries = spark.createDataFrame([(d, version + 1) for d in pending], "batch_day date, version int")
         if store.exists(LOG_TABLE):

@@ -105,3 +105,14 @@ def test_conform_text_into_integers(spark):
     bad = spark.createDataFrame([("abc",)], "x string")
     with pytest.raises(Exception):
         clean.conform(bad, layout).collect()
+
+
+def test_csv_round_trip_and_small_projections(spark):
+    df = spark.createDataFrame([("b", 2, None), ("a, x", 1, 1.5)], "k string, n long, x double")
+    folder = tempfile.mkdtemp(prefix="csv-") + "/out"
+    files.write_csv(df, folder)
+    back = files.read_csv(spark, folder, schema=df.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    assert clean.select_columns(df, ["x", "k"]).columns == ["x", "k"]
+    assert clean.rename_columns(df, {"k": "country"}).columns == ["country", "n", "x"]
+    assert [r.k for r in combine.order_by_key(df, "k").collect()] == ["a, x", "b"]
