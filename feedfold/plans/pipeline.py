@@ -46,27 +46,46 @@ def write_staged(df: DataFrame, feed: covid.Feed, store: TableStore, table_name:
     return store.replace(table_name, staged_feed(df.select(*feed.names), feed))
 
 
-def stage_feed(df: DataFrame, feed: covid.Feed, store: TableStore, table_name: str) -> DataFrame:
+def missing_before(feeds: dict[str, DataFrame]) -> dict[str, int]:
+    """Missing values (null, or NaN in floats) over each feed's declared columns, in one job.
+
+    Counted by aggregates over the raw columns rather than by observing the writes, whose
+    accumulator-based metrics could count a re-executed stage twice.
+    """
+    parts = []
+    for feed in covid.FEEDS:
+        df = feeds[feed.table]
+        require_declared_columns(df, feed.columns, feed.table)
+        raw = df.select(*feed.names)
+        parts.append(raw.agg(profile.missing_total(raw).alias("n")).select(F.lit(feed.table).alias("t"), "n"))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return {r["t"]: r["n"] for r in stacked.collect()}
+
+
+def stage_feed(df: DataFrame, feed: covid.Feed, store: TableStore, table_name: str,
+               n_missing_before: int | None = None) -> DataFrame:
     """Stage one raw feed and report (table_name, n_rows, n_columns, n_missing_before, n_missing_after).
 
-    Missing values before filling are counted by an aggregate over the raw columns (not by
-    observing the write, whose accumulators could count a re-executed stage twice); rows and
-    missing values after filling are counted on the table read back.
+    Rows and missing values after filling are counted on the table read back.
     """
     require_declared_columns(df, feed.columns, feed.table)
     raw = df.select(*feed.names)
-    n_before = raw.agg(profile.missing_total(raw).alias("n")).first()["n"]
+    if n_missing_before is None:
+        n_missing_before = raw.agg(profile.missing_total(raw).alias("n")).first()["n"]
     table = write_staged(raw, feed, store, table_name)
     return table.agg(F.count(F.lit(1)).alias("n_rows"),
                      profile.missing_total(table).alias("n_missing_after")).select(
         F.lit(table_name).alias("table_name"), "n_rows",
         F.lit(len(table.columns)).cast(T.IntegerType()).alias("n_columns"),
-        F.lit(n_before).cast(T.LongType()).alias("n_missing_before"), "n_missing_after")
+        F.lit(n_missing_before).cast(T.LongType()).alias("n_missing_before"), "n_missing_after")
 
 
 def stage_all_feeds(feeds: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Stage the three raw feeds (keyed by table name) into ``store``, replacing earlier tables."""
-    reports = [stage_feed(feeds[feed.table], feed, store, STAGING_NAMES[feed.table])
+    before = missing_before(feeds)
+    reports = [stage_feed(feeds[feed.table], feed, store, STAGING_NAMES[feed.table], before[feed.table])
                for feed in covid.FEEDS]
     out = reports[0]
     for r in reports[1:]:
