@@ -48,8 +48,11 @@ def json_members(doc: Column) -> Column:
     raws = F.regexp_extract_all(doc, F.lit(_MEMBER), 2)
     members = F.transform(F.arrays_zip(keys.alias("key"), raws.alias("raw")),
                           lambda m: F.struct(json_string_value(m["key"]).alias("key"), m["raw"].alias("raw")))
-    return F.filter(members, lambda m, i: ~F.exists(
-        F.slice(members, i + 2, F.greatest(F.size(members), F.lit(1))), lambda later: later["key"] == m["key"]))
+    # One fold over the members (each appended after dropping an earlier one of the same key),
+    # so the extracted array is computed once per document.
+    empty = F.array().cast("array<struct<key:string,raw:string>>")
+    return F.aggregate(members, empty, lambda kept, m: F.concat(
+        F.filter(kept, lambda k: k["key"] != m["key"]), F.array(m)))
 
 
 def json_kind(raw: Column) -> Column:
