@@ -25,3 +25,19 @@ def test_aggregates_combine_before_the_shuffle(spark, sf0001):
                  "key_variant_report", "approx_daily_quantiles", "parse_case_lines"]:
         plan = JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan, name
+
+
+def test_summary_scans_read_only_the_columns_they_use(spark, sf0001):
+    import re
+    # Print whole read schemas instead of their first 100 characters.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = JOBS["country_summary"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert len(schemas) == 3
+    read = ",".join(schemas)
+    for unused in ["landed_at", "tests_units", "iso_code", "source_website", "dateofrecord", "total_cases"]:
+        assert f"{unused}:" not in read
+    assert "location:" in read and "country_name:" in read and "country:" in read
