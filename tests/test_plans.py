@@ -41,3 +41,16 @@ def test_summary_scans_read_only_the_columns_they_use(spark, sf0001):
     for unused in ["landed_at", "tests_units", "iso_code", "source_website", "dateofrecord", "total_cases"]:
         assert f"{unused}:" not in read
     assert "location:" in read and "country_name:" in read and "country:" in read
+
+
+@pytest.mark.parametrize("name,fields", [("distinct_countries", 1), ("key_variant_report", 1),
+                                         ("table_audit", 0), ("case_summary", 7)])
+def test_report_scans_read_only_their_key_columns(spark, sf0001, name, fields):
+    import re
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas and all(len([f for f in s.split(",") if f]) == fields for s in schemas), schemas
