@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from feedfold.operators.columns import duplicate_columns
+from feedfold.operators.graph import connected_components
 from feedfold.plans import analytics
 from feedfold.sources.feeds import read_table
 
@@ -151,3 +152,10 @@ def test_dedupe_column_values_matches_pairwise_check(spark, folder):
                 expected = d
                 break
         assert got[c] == expected, c
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1000).selectExpr("id src", "id + 1 dst")
+    found = connected_components(edges).collect()
+    assert sorted(r.node for r in found) == list(range(1, 1001))
+    assert {r.component for r in found} == {0}
