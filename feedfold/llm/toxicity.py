@@ -13,16 +13,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import Any
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.llm.labels import held_out, labelled_sample
-from feedfold.llm.text import id_and_text, text_blocks, word_codes
+from feedfold.llm.text import text_blocks, word_codes
 
 #: Cyrillic and Greek letters and digits that pass for Latin letters.
 LOOK_ALIKES = {
@@ -36,6 +37,7 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "pond
 STEMS = range(4, 9)  # lengths of the word beginnings that can become terms
 LABELLED_DOCS = 40_000  # at most about so many labelled documents teach the lexicon
 MAX_TERMS = 2_000
+LEAST_DOCS = 3  # toxic documents that a term must stand in
 LEAST_SHARE = 0.5  # a term's toxic share of documents, at the lower end of its confidence interval
 REJECT_SCORE = 0.7
 
@@ -57,49 +59,59 @@ def fold(text: str) -> str:
     return text.lower().translate(_FOLDING)
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, float]:
-    """Terms and their weights from documents with a 0/1 ``label``.
+def _low(n: Any, t: Any) -> Any:
+    """Lower end of the confidence interval of the share t / n."""
+    share = t / n
+    return (share + 2 / n - 2 * (share * (1 - share) / n + 1 / n / n) ** 0.5) / (1 + 4 / n)
 
-    A term ending in a space is a whole word, others are stems.  No labelled toxic documents give
-    an empty lexicon.
+
+def term_counts(sample: DataFrame) -> pd.DataFrame:
+    """Documents and toxic documents with each promising term, by half of the sample.
+
+    ``sample`` has ``text``, ``label`` (0 or 1) and ``half`` (0 or 1).  A term ending in a space is
+    a whole word, others are stems.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             bounds, codes, words = word_codes(pa.array([fold(t) for t in block["text"].to_pylist()]))
             pairs = np.unique((np.repeat(np.arange(len(block)), np.diff(bounds)) << 32) | codes)
             docs, codes = pairs >> 32, pairs & 0xFFFFFFFF
-            toxic = np.array(block["label"].to_pylist())[docs]
+            group = np.array(block["half"].to_pylist()) * 2 + np.array(block["label"].to_pylist())
             for size in (None, *STEMS):
-                kinds, names = {}, []
-                for w in words:
-                    term = w + " " if size is None else w[:size]
-                    if len(w) >= (size or 3) and term not in kinds:
-                        kinds[term] = len(kinds)
-                        names.append(term)
-                if not names:
-                    continue
-                term_of = np.array([kinds[w + " " if size is None else w[:size]] if len(w) >= (size or 3) else -1
-                                    for w in words])[codes]
-                once = np.unique((docs << 32) | np.where(term_of < 0, 0xFFFFFFFF, term_of), return_index=True)[1]
-                once = once[term_of[once] >= 0]
-                n = np.bincount(term_of[once], minlength=len(names))
-                t = np.bincount(term_of[once], toxic[once], minlength=len(names))
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(n), pa.array(t.astype(np.int64))],
-                                                 ["term", "docs", "toxic"])
-
-    counts = (sample.mapInArrow(count, "term string, docs long, toxic long")
-              .groupBy("term").agg(F.sum("docs").alias("n"), F.sum("toxic").alias("t")))
-    share, n = F.col("t") / F.col("n"), F.col("n")
-    low = (share + 2 / n - 2 * F.sqrt(share * (1 - share) / n + 1 / n / n)) / (1 + 4 / n)
-    best = (counts.where(F.col("t") >= 3).withColumn("low", low).where(F.col("low") >= LEAST_SHARE)
-            .orderBy(F.desc("low"), "term").limit(max_terms).collect())
-    return {row["term"]: float(np.log((row["t"] + 0.5) / (row["n"] - row["t"] + 0.5))) for row in best}
-
-
-def automaton(lexicon: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS) -> ahocorasick.Automaton:
+                terms = [(w + " " if size is None else w[:size]) if len(w) >= (size or 3) else None for w in words]
+                coded = pa.array(terms, pa.string()).dictionary_encode()
+                term_of = coded.indices.fill_null(-1).to_numpy(zero_copy_only=False)[codes].astype(np.int64)
+                once = np.unique((term_of[term_of >= 0] << 32) | docs[term_of >= 0])
+                counts = np.zeros((len(coded.dictionary), 4), np.int64)
+                np.add.at(counts, (once >> 32, group[once & 0xFFFFFFFF]), 1)
+                yield pa.RecordBatch.from_arrays([coded.dictionary, *map(pa.array, counts.T)],
+                                                 ["term", "clean_0", "toxic_0", "clean_1", "toxic_1"])
+
+    columns = ["clean_0", "toxic_0", "clean_1", "toxic_1"]
+    counts = (sample.select("text", "label", "half")
+              .mapInArrow(count, "term string, clean_0 long, toxic_0 long, clean_1 long, toxic_1 long")
+              .groupBy("term").agg(*(F.sum(c).alias(c) for c in columns)))
+    halves = [(F.col(f"clean_{i}") + F.col(f"toxic_{i}"), F.col(f"toxic_{i}")) for i in (0, 1)]
+    chances = [F.when(t >= LEAST_DOCS, _low(n, t)) for n, t in (*halves, tuple(a + b for a, b in zip(*halves, strict=True)))]
+    best = F.greatest(*chances)
+    return (counts.where(best >= LEAST_SHARE).orderBy(F.desc(best), "term").limit(3 * MAX_TERMS)).toPandas()
+
+
+def lexicon(counts: pd.DataFrame, halves: tuple[int, ...] = (0, 1)) -> dict[str, float]:
+    """Terms and their weights, as the chosen halves of the sample show them."""
+    toxic = sum(counts[f"toxic_{i}"] for i in halves)
+    clean = sum(counts[f"clean_{i}"] for i in halves)
+    seen = toxic >= LEAST_DOCS
+    toxic, clean, terms = toxic[seen], clean[seen], counts["term"][seen]
+    kept = _low(toxic + clean, toxic) >= LEAST_SHARE
+    weights = np.log((toxic + 0.5) / (clean + 0.5))[kept]
+    return dict(zip(terms[kept], weights, strict=True))
+
+
+def automaton(terms: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS) -> ahocorasick.Automaton:
     """All terms with the space before them, and the exception phrases with no weight."""
     found = ahocorasick.Automaton()
-    for term, weight in lexicon.items():
+    for term, weight in terms.items():
         found.add_word(" " + term, (len(term), weight))
     for phrase in exceptions:
         found.add_word(f" {fold(phrase)} ", (len(phrase), None))
@@ -142,48 +154,47 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 30) -> n
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS) -> tuple[dict[str, float], np.ndarray]:
-    """The lexicon, and how a document's hits and length make its score."""
-    sample = labelled_sample(docs, labels, "toxic", most)
-    # The terms come from one half, the score from the other, where no term was picked by chance.
-    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
-    lexicon = learn_lexicon(sample.where(half))
-    measured = _measures(sample.where(~half), lexicon, "label int").toPandas()
-    if measured.empty:
-        return lexicon, np.array([1.0, 1.0, 1.0, 0.0, -4.0])
-    return lexicon, fit(features(measured[["weight", "hits", "size"]].to_numpy(float)), measured["label"].to_numpy(float))
-
+    """The lexicon, and how a document's hits and length make its score.
 
-def _measures(docs: DataFrame, lexicon: dict[str, float], *extra: str) -> DataFrame:
-    names = [column.split()[0] for column in extra]
+    The score is fitted on hits of terms that the other half of the sample taught, so terms picked
+    by chance don't count.  Without labelled documents the lexicon is empty and every score is low.
+    """
+    sample = labelled_sample(docs, labels, "toxic", most).withColumn(
+        "half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int"))
+    counts = term_counts(sample)
+    others = [lexicon(counts, (1,)), lexicon(counts, (0,))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = automaton(lexicon)
+        found = [automaton(terms) for terms in others]
         for batch in batches:
-            rows = np.array([measure(t, found) for t in batch["text"].to_pylist()], float).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(batch[n] for n in names), *map(pa.array, rows.T)],
-                                             ["doc_id", *names, "weight", "hits", "size"])
-
-    return docs.select("doc_id", "text", *names).mapInArrow(
-        run, ", ".join(["doc_id long", *extra, "weight double", "hits double", "size double"]))
+            rows = [measure(t, found[half]) for t, half in
+                    zip(batch["text"].to_pylist(), batch["half"].to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.array(rows, float).reshape(-1, 3).T), batch["label"]],
+                                             ["weight", "hits", "size", "label"])
 
+    measured = (sample.select("text", "label", "half")
+                .mapInArrow(run, "weight double, hits double, size double, label int").toPandas())
+    if measured.empty:
+        return {}, np.array([1.0, 1.0, 1.0, 0.0, -4.0])
+    measured = measured.sort_values(list(measured))  # the same sums whatever the order of the tasks
+    return lexicon(counts), fit(features(measured.iloc[:, :3].to_numpy(float)), measured["label"].to_numpy(float))
 
-def score(docs: DataFrame, lexicon: dict[str, float], weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of each row.
 
-    A null or empty text has no hits and scores as such; repeated rows score alike.
-    """
+def toxicity(text: Column, terms: dict[str, float], weights: np.ndarray) -> Column:
+    """The score (0 to 1) of whole texts; a null or empty text has no hits and scores as such."""
     @F.pandas_udf("double")
-    def chance(weight: pd.Series, hits: pd.Series, size: pd.Series) -> pd.Series:
-        x = features(np.column_stack([weight, hits, size]))
-        return pd.Series(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        found = automaton(terms)
+        for texts in batches:
+            x = features(np.array([measure(t, found) for t in texts], float).reshape(-1, 3))
+            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
 
-    return _measures(id_and_text(docs), lexicon).select("doc_id", chance("weight", "hits", "size").alias("score"))
+    return score(F.coalesce(text, F.lit("")))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document, learning from the labelled ones that aren't held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    lexicon, weights = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score(docs, lexicon, weights).select(
-        "doc_id", held_out("doc_id").alias("held_out"), "score",
-        (F.col("score") >= REJECT_SCORE).cast("int").alias("predicted"))
+    terms, weights = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return (docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity(F.col("text"), terms, weights).alias("score"))
+            .withColumn("predicted", (F.col("score") >= REJECT_SCORE).cast("int")))
