@@ -9,8 +9,9 @@ A passage counts as repeated from ``WINDOW`` bytes on.
 3. The rest is gathered by what it is filed under.  A suffix array over its text brings equal
    windows together: suffixes smaller than their successor are sorted, the others induced by
    scanning the buckets of first bytes, and neighbours with ``WINDOW`` bytes in common repeat.
-4. What very many runs are filed under is dealt out in blocks; windows are then also compared
-   between the blocks, by fingerprint.
+4. What very many runs are filed under is dealt out in blocks.  Windows are then also compared
+   between the blocks, by fingerprint: first what a few neighbouring windows have in common, then
+   the windows of those whose common part stands in several places.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ WINDOW = 400
 GRAM = 200
 SEGMENT = 1 << 17  # windows hashed at once
 BLOCK_RUNS = 600  # runs filed alike that one block holds, about
+NEIGHBOURS = 10  # windows whose common part is compared between blocks before they are
 SORTED_BYTES = 400_000  # text that one suffix array covers, about
 FACTOR = 0x9E3779B97F4A7C15 | 1
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,7 +61,7 @@ class Hashes:
 
 
 def window_runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, number of windows, filing key and content hash of each run of windows.
+    """Start, number of windows, where the filed substring begins, its hash and the content's, per run.
 
     ``owner`` tells the texts apart that ``data`` holds in a row; no window crosses them.
     """
@@ -79,7 +81,7 @@ def window_runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(fresh)
     counts = np.diff(starts, append=n)
     starts, counts = starts[whole[starts]], counts[whole[starts]]
-    return starts, counts, keys[place[starts]], hashes(starts, starts + counts + WINDOW - 1)
+    return starts, counts, place[starts] - starts, keys[place[starts]], hashes(starts, starts + counts + WINDOW - 1)
 
 
 def filed_runs(docs: DataFrame) -> DataFrame:
@@ -97,14 +99,15 @@ def filed_runs(docs: DataFrame) -> DataFrame:
                 starts, *rest = window_runs(data[part], owner[part])
                 parts.append((starts + a, *rest))
             if parts:
-                starts, counts, keys, contents = map(np.concatenate, zip(*parts, strict=True))
+                starts, counts, grams, keys, contents = map(np.concatenate, zip(*parts, strict=True))
                 of = owner[starts]
                 yield pa.RecordBatch.from_arrays(
                     [block["doc_id"].take(pa.array(of)), pa.array(starts - begins[of]), pa.array(counts.astype(np.int32)),
-                     pa.array(keys.view(np.int64)), pa.array(contents.view(np.int64))],
-                    ["doc_id", "start", "windows", "key", "content"])
+                     pa.array(grams.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(contents.view(np.int64))],
+                    ["doc_id", "start", "windows", "gram", "key", "content"])
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, start long, windows int, key long, content long")
+    return id_and_text(docs).mapInArrow(
+        run, "doc_id long, start long, windows int, gram int, key long, content long")
 
 
 def suffix_array(text: bytes, depth: int = WINDOW) -> np.ndarray:
@@ -162,15 +165,15 @@ def equal_windows(text: bytes, valid: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _cut_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the bytes of each run, ``piece``."""
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key", "block", "blocks")).alias("runs"))
-    schema = "doc_id long, start long, windows int, key long, block int, blocks int, piece binary"
+    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "gram", "key", "block", "blocks")).alias("runs"))
+    schema = "doc_id long, start long, windows int, gram int, key long, block int, blocks int, piece binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             rows = [(doc_id, *r.values(), text[r["start"]:r["start"] + r["windows"] + WINDOW - 1])
                     for doc_id, text, cuts in zip(block["doc_id"].to_pylist(), block["text"].cast(pa.binary()).to_pylist(),
                                                   block["runs"].to_pylist(), strict=True) for r in cuts]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                 [c.split()[0] for c in schema.split(", ")])
@@ -178,6 +181,14 @@ def _cut_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return id_and_text(docs).join(wanted, "doc_id").mapInArrow(run, schema)
 
 
+def _digest(data: bytes) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
+COMPARED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("core", pa.binary()),
+                      ("prints", pa.list_(pa.struct([("start", pa.int64()), ("print", pa.binary())])))])
+
+
 def _compare(rows: list[dict]) -> pa.RecordBatch:
     """Repeated windows of runs gathered by key, and fingerprints of those to compare between blocks."""
     text = b"".join(r["piece"] for r in rows)
@@ -193,15 +204,25 @@ def _compare(rows: list[dict]) -> pa.RecordBatch:
     # Neighbouring repeated windows of one run are one row.
     opens = np.flatnonzero(mark[:-1] & ~np.append(False, mark[:-2] & (owner[1:] == owner[:-1])))
     closes = np.flatnonzero(mark[:-1] & ~np.append(mark[1:-1] & (owner[1:] == owner[:-1]), False)) + 1
+    ids, first = (np.array([r[c] for r in rows]) for c in ("doc_id", "start"))
+    found = {"doc_id": ids[owner[opens]], "start": first[owner[opens]] + at[opens], "windows": closes - opens,
+             "core": [None] * len(opens), "prints": [None] * len(opens)}
+    extra: list[list] = [[] for _ in COMPARED]
     shared = np.array([r["blocks"] > 1 for r in rows])[owner]
-    single = order[~same & shared[order]]  # one window of each kind
-    prints = [hashlib.blake2b(text[i:i + WINDOW], digest_size=16).digest() for i in single.tolist()]
-    starts = np.concatenate([opens, single])
-    ids = np.array([r["doc_id"] for r in rows])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[owner[starts]]), pa.array(at[starts] + np.array([r["start"] for r in rows])[owner[starts]]),
-         pa.array(np.concatenate([closes - opens, np.ones(len(single), np.int64)])),
-         pa.array([None] * len(opens) + prints, pa.binary())], ["doc_id", "start", "windows", "print"])
+    single = np.sort(order[~same & shared[order]])  # one window of each kind
+    # Windows that begin at about one distance before the filed substring have a common part.
+    gram = (begins + np.array([r["gram"] for r in rows]))[owner[single]]
+    step = (gram - single) // NEIGHBOURS
+    cuts = np.flatnonzero(np.append(True, (np.diff(owner[single]) != 0) | (np.diff(step) != 0))[:len(single)])
+    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(single)], strict=False):
+        core = int(gram[a] - step[a] * NEIGHBOURS)
+        run, starts = owner[single[a]], single[a:b].tolist()
+        row = (ids[run], first[run] + at[single[a]], b - a, _digest(text[core:core + WINDOW - NEIGHBOURS + 1]),
+               [{"start": int(first[run] + at[i]), "print": _digest(text[i:i + WINDOW])} for i in starts])
+        for values, value in zip(extra, row, strict=True):
+            values.append(value)
+    columns = [[*own, *more] for own, more in zip(found.values(), extra, strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, COMPARED, strict=True)], schema=COMPARED)
 
 
 def _gathered(pieces: DataFrame) -> DataFrame:
@@ -220,16 +241,21 @@ def _gathered(pieces: DataFrame) -> DataFrame:
             yield _compare(rows)
 
     return (pieces.repartition("key", "block").sortWithinPartitions("key", "block")
-            .mapInArrow(run, "doc_id long, start long, windows long, print binary"))
+            .mapInArrow(run, "doc_id long, start long, windows long, core binary, "
+                             "prints array<struct<start:long,print:binary>>"))
+
+
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in ``column`` stands in another row too."""
+    return rows.join(rows.groupBy(column).count().where("count > 1").select(column), column)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``windows``: neighbouring windows that also stand elsewhere."""
     runs = filed_runs(docs)
-    often = runs.groupBy("key").count().where("count > 1").select("key")
-    filed = runs.join(often, "key").checkpoint()
+    filed = _repeated(runs, "key").checkpoint()
     content = ["key", "content", "windows"]
-    kinds = filed.groupBy(*content).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("one"))
+    kinds = filed.groupBy(*content).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "gram")).alias("one"))
     kinds = kinds.checkpoint()
     entire = filed.join(kinds.where("copies > 1").select(*content), content).select("doc_id", "start", F.col("windows").cast("long"))
     blocks = (kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -237,10 +263,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     varied = (kinds.join(blocks, "key").select("one.*", "windows", "key", "blocks")
               .withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks")).cast("int")))
     compared = _gathered(_cut_runs(docs, varied)).checkpoint()
-    prints = compared.where("print is not null")
-    across = prints.join(prints.groupBy("print").count().where("count > 1").select("print"), "print")
-    columns = ["doc_id", "start", "windows"]
-    return entire.union(compared.where("print is null").select(*columns)).union(across.select(*columns))
+    prints = _repeated(compared.where("core is not null"), "core").select("doc_id", F.inline("prints"))
+    across = _repeated(prints, "print").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+    return entire.union(compared.where("core is null").select("doc_id", "start", "windows")).union(across)
 
 
 def _merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
