@@ -89,19 +89,24 @@ def shingle_sets(block: pa.RecordBatch, memo: Memo) -> tuple[np.ndarray, np.ndar
 def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """MinHash values of each set that isn't empty, a row each."""
     starts = bounds[:-1][np.diff(bounds) > 0]
-    rows = np.full((len(starts), TREES * DEPTH), np.iinfo(np.uint32).max, np.uint32)
+    rows = np.full((len(starts), len(OFFSETS)), np.iinfo(np.uint32).max, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for a in range(0, len(short), PART):
         part = short[a:a + PART]
         first = np.searchsorted(starts, a, side="right") - 1
         last = np.searchsorted(starts, a + len(part), side="left")
         cuts = np.maximum(starts[first:last] - a, 0)
-        for i in range(TREES * DEPTH):
+        for i in range(len(OFFSETS)):
             least = np.minimum.reduceat(part * MULTIPLIERS[i] + OFFSETS[i], cuts)
             np.minimum(rows[first:last, i], least, out=rows[first:last, i])
     return rows
 
 
+def sketches(values: np.ndarray) -> np.ndarray:
+    """One bit of each MinHash value, 64 to a long."""
+    return np.packbits((values * np.uint32(0x9E3779B1)) >> np.uint32(31) == 1, axis=1).view(np.int64)
+
+
 def signed(docs: DataFrame) -> DataFrame:
     """Per row: number of shingles, two sums that name the set, MinHash values and a bit sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +121,10 @@ def signed(docs: DataFrame) -> DataFrame:
             if len(filled):
                 names[filled, 0] = np.add.reduceat(shingles, bounds[filled])
                 names[filled, 1] = np.add.reduceat(_mix(shingles), bounds[filled])
-            bits = np.packbits((values * np.uint32(0x9E3779B1)) >> np.uint32(31) == 1, axis=1)
-            sketch = np.ascontiguousarray(bits).view(np.int64)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(values.view(np.int32).ravel()), TREES * DEPTH)
             yield pa.RecordBatch.from_arrays(
                 [block["doc_id"], pa.array(sizes), *map(pa.array, names.view(np.int64).T), lists.cast(pa.list_(pa.int32())),
-                 *map(pa.array, sketch.T)], ["doc_id", "size", "name_a", "name_b", "minhash", "bits_a", "bits_b"])
+                 *map(pa.array, sketches(values).T)], ["doc_id", "size", "name_a", "name_b", "minhash", "bits_a", "bits_b"])
 
     return id_and_text(docs).mapInArrow(
         run, "doc_id long, size long, name_a long, name_b long, minhash array<int>, bits_a long, bits_b long")
@@ -144,11 +147,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common >= THRESHOLD * (F.size("one") + F.size("other") - common)).select("src", "dst"))
 
 
+def _differing(a: str, b: str) -> Column:
+    """Bits in which two sketches differ."""
+    return sum((F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}"))) for i in "ab"), F.lit(0))
+
+
 def _alike(a: str, b: str) -> Column:
     """Whether sizes and sketches leave two sets a chance to be similar."""
-    differing = sum((F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}"))) for i in "ab"), F.lit(0))
     return ((F.col(f"{a}.size") >= THRESHOLD * F.col(f"{b}.size")) & (F.col(f"{b}.size") >= THRESHOLD * F.col(f"{a}.size"))
-            & (differing <= SKETCH_BITS))
+            & (_differing(a, b) <= SKETCH_BITS))
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -174,16 +181,22 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     longest, shortest = prefix_lengths()
     forest = (classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
               .select("doc_id", "size", "bits_a", "bits_b", _node(longest).alias("deep"), _node(shortest).alias("node")))
-    shared = forest.groupBy("node").count().where("count > 1").select("node")
+    shared = forest.groupBy("node").count().where("count > 1")
     forest = forest.join(shared, "node").checkpoint()
-    sets = _shingles_of(docs, forest.select("doc_id").distinct()).checkpoint()
-    fields = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "size", "bits_a", "bits_b", "group")
+    # The class that meets the most others stands in the middle of its like: copies of one text
+    # are closer to that text than to each other.
+    central = forest.groupBy("doc_id").agg(F.sum("count").alias("met"), F.collect_list("node").alias("nodes")).checkpoint()
+    sets = _shingles_of(docs, central.select("doc_id")).checkpoint()
+    forest = forest.join(central.drop("nodes"), "doc_id").checkpoint()
     links, grouped = None, forest.withColumn("group", F.col("doc_id"))
-    for node in ("deep", "node"):
-        heads = grouped.groupBy(node).agg(F.min(fields).alias("head"), F.max(fields).alias("tail"))
-        met = grouped.join(heads, node).select(fields.alias("own"), F.explode(F.array("head", "tail")).alias("other"))
+    fields = F.struct("met", F.xxhash64("doc_id").alias("order"), "doc_id", "size", "bits_a", "bits_b", "group")
+    for node in ("deep", "node", "node"):
+        heads = grouped.groupBy(node, "group").agg(F.max(fields).alias("head"))
+        heads = heads.groupBy(node).agg(F.max("head").alias("first"), F.min("head").alias("last"))
+        met = grouped.join(heads, node).select(fields.alias("own"), F.explode(F.array("first", "last")).alias("other"))
+        nearest = F.min(F.struct(_differing("own", "other").alias("bits"), F.col("other.doc_id").alias("dst")))
         one_each = (met.where((F.col("own.group") != F.col("other.group")) & _alike("own", "other"))
-                    .groupBy(F.col("own.doc_id").alias("src")).agg(F.min("other.doc_id").alias("dst")))
+                    .groupBy(F.col("own.doc_id").alias("src")).agg(nearest.alias("near")).select("src", "near.dst"))
         found = _verified(one_each, sets)
         links = (found if links is None else links.union(found)).checkpoint()
         grouped = _grouped(forest, links)
@@ -192,8 +205,10 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     counts = grouped.groupBy("node", "group").count()
     largest = counts.groupBy("node").agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
     mixed = grouped.join(largest.where("groups > 1").select("node", F.col("top.group").alias("top")), "node")
+    mixed = mixed.join(central.drop("met"), "doc_id")
+    first = F.array_min(F.array_intersect("a.nodes", "b.nodes"))  # a pair counts at one of its nodes
     rest = (mixed.where("group != top").alias("a").join(mixed.alias("b"), (F.col("a.node") == F.col("b.node"))
-            & (F.col("a.group") != F.col("b.group")) & _alike("a", "b"))
+            & (F.col("a.group") != F.col("b.group")) & _alike("a", "b") & (first == F.col("a.node")))
             .select(F.least("a.doc_id", "b.doc_id").alias("src"), F.greatest("a.doc_id", "b.doc_id").alias("dst")).distinct())
     return links.union(_verified(rest, sets))
 
