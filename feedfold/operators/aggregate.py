@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.functions.values import is_missing
+
 AGGREGATES = {
     "sum": F.sum,
     "mean": F.avg,
@@ -29,19 +31,20 @@ def measure(name: str, func: str, source: Column | None = None) -> Column:
 
 
 def aggregate_by(df: DataFrame, key: str | Column, spec: Mapping[str, str],
-                 key_name: str | None = None, empty_sum_zero: bool = False) -> DataFrame:
+                 key_name: str | None = None, empty_sum_zero: bool = True) -> DataFrame:
     """Group on one key and apply ``spec``; outputs keep their source names.
 
-    Rows with a null key are left out.  With ``empty_sum_zero`` a sum over only missing values
-    is 0 instead of null.
+    Rows with a null key are left out, and missing values (null or NaN) are skipped.  A sum over
+    only missing values is 0, or null without ``empty_sum_zero``.
     """
     key_col = F.col(f"`{key}`") if isinstance(key, str) else key
     key_name = key_name or (key if isinstance(key, str) else "key")
     aggs = []
     for name, func in spec.items():
-        agg = measure(name, func)
+        col = F.col(f"`{name}`")
+        agg = measure(name, func, F.when(~is_missing(col, df.schema[name].dataType), col))
         if empty_sum_zero and func == "sum":
-            agg = F.coalesce(F.sum(F.col(f"`{name}`")), F.lit(0)).alias(name)
+            agg = F.coalesce(agg, F.lit(0)).alias(name)
         aggs.append(agg)
     return (df.where(key_col.isNotNull())
               .groupBy(key_col.alias(key_name))

@@ -30,6 +30,17 @@ def _comparable(col: Column, dtype: T.DataType) -> Column:
     return F.when(as_double == 0.0, F.lit(0.0)).otherwise(as_double)
 
 
+def _equal(a: T.StructField, b: T.StructField) -> Column:
+    """Whether two columns hold the same value; whole numbers are compared exactly, not as doubles."""
+    left, right = F.col(f"`{a.name}`"), F.col(f"`{b.name}`")
+    same = _comparable(left, a.dataType).eqNullSafe(_comparable(right, b.dataType))
+    if a.dataType == b.dataType and not isinstance(a.dataType, FLOAT_TYPES):
+        return left.eqNullSafe(right)
+    if _class(a.dataType) == "number" and (isinstance(a.dataType, INTEGRAL_TYPES) or isinstance(b.dataType, INTEGRAL_TYPES)):
+        return same & left.try_cast("decimal(38,0)").eqNullSafe(right.try_cast("decimal(38,0)"))
+    return same
+
+
 def duplicate_columns(spark: SparkSession, df: DataFrame) -> DataFrame:
     """(column_name, position, duplicate_of): the first earlier column equal in every row, else null.
 
@@ -42,14 +53,13 @@ def duplicate_columns(spark: SparkSession, df: DataFrame) -> DataFrame:
     prints = []
     for i, v in enumerate(values):
         h = F.xxhash64(row_hash, v.isNull(), F.when(v.isNotNull(), v))
-        prints.append(F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"lo{i}"))
-        prints.append(F.sum(F.shiftrightunsigned(h, 32)).alias(f"hi{i}"))
+        prints.append(F.sum(h.cast("decimal(20,0)")).alias(f"h{i}"))  # no bigint holds the sum of many rows
     fp = df.agg(*prints).first()
-    keys = [(_class(f.dataType), fp[f"lo{i}"], fp[f"hi{i}"]) for i, f in enumerate(fields)]
+    keys = [(_class(f.dataType), fp[f"h{i}"]) for i, f in enumerate(fields)]
     candidates = [(j, i) for i in range(len(fields)) for j in range(i) if keys[j] == keys[i]]
     confirmed = set()
     if candidates:
-        flags = df.agg(*[F.bool_and(values[j].eqNullSafe(values[i])).alias(f"e{j}_{i}")
+        flags = df.agg(*[F.bool_and(_equal(fields[j], fields[i])).alias(f"e{j}_{i}")
                          for j, i in candidates]).first()
         confirmed = {(j, i) for j, i in candidates if flags[f"e{j}_{i}"] is not False}
     rows = []

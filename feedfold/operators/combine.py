@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedfold.functions.values import is_missing
+
 
 def _check_unique_names(frames: list[DataFrame], key: str) -> None:
     seen: set[str] = set()
@@ -31,7 +33,7 @@ def align_outer(frames: list[DataFrame], key: str) -> DataFrame:
 
 
 def align_complete(frames: list[DataFrame], key: str) -> DataFrame:
-    """Keys present and complete (no null measure) in every input, as an outer join then
+    """Keys present and complete (no null or NaN measure) in every input, as an outer join then
     dropping incomplete rows would leave them, written as inner joins."""
     _check_unique_names(frames, key)
     complete = [df.where(_all_present(df)) for df in frames]
@@ -44,7 +46,7 @@ def align_complete(frames: list[DataFrame], key: str) -> DataFrame:
 def _all_present(df: DataFrame):
     cond = F.lit(True)
     for c in df.columns:
-        cond = cond & F.col(f"`{c}`").isNotNull()
+        cond = cond & ~is_missing(F.col(f"`{c}`"), df.schema[c].dataType)
     return cond
 
 

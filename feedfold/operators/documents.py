@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedfold.functions.values import FLOAT_TYPES
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity)"
 _VALUE = rf"({_STRING}|{_NUMBER}|null|true|false)"
@@ -23,10 +25,15 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 
+def _without_nan(df: DataFrame, name: str) -> Column:
+    col = F.col(f"`{name}`")
+    return F.when(~F.isnan(col), col).alias(name) if isinstance(df.schema[name].dataType, FLOAT_TYPES) else col
+
+
 def encode_documents(df: DataFrame, cols: Iterable[str] | None = None, id_col: str | None = None) -> DataFrame:
-    """One JSON object per row with the listed columns as keys; nulls are written, never omitted."""
+    """One JSON object per row with the listed columns as keys; nulls (and NaN as null) are written."""
     cols = list(df.columns if cols is None else cols)
-    doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), {"ignoreNullFields": "false"})
+    doc = F.to_json(F.struct(*[_without_nan(df, c) for c in cols]), {"ignoreNullFields": "false"})
     if id_col:
         return df.select(F.col(id_col), doc.alias("doc"))
     return df.select(doc.alias("doc"))

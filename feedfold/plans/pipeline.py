@@ -21,7 +21,7 @@ from feedfold.plans import covid, summary
 from feedfold.plans.reports import CASE_MEASURES_IN_ORDER, keyed_case_reports
 from feedfold.plans.staging import staged_feed
 from feedfold.session import run_dir
-from feedfold.sources.feeds import read_table, read_table_if_present, table_path
+from feedfold.sources.feeds import read_table, read_table_if_present
 from feedfold.sources.tables import JdbcStore, TableStore
 
 STAGING_NAMES = {covid.VACCINATIONS.table: "vaccinations", covid.DAILY_CASES.table: "daily_cases",
@@ -94,13 +94,23 @@ def stage_all_feeds(feeds: dict[str, DataFrame], store: TableStore) -> DataFrame
 
 
 def _raw_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {feed.table: spark.read.schema(covid.landed_schema(feed)).parquet(table_path(folder, feed.table))
-            for feed in covid.FEEDS}
+    """The landed feeds with their declared types; a declared column that a file lacks is an error."""
+    feeds = {}
+    for feed in covid.FEEDS:
+        raw = read_table(spark, folder, feed.table)
+        missing = sorted({f.name for f in covid.landed_schema(feed)} - set(raw.columns))
+        if missing:
+            raise ValueError(f"{feed.table} lacks declared columns: {', '.join(missing)}")
+        feeds[feed.table] = raw.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in covid.landed_schema(feed)])
+    return feeds
+
 
+def stage_feeds(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The three raw feeds staged as clean typed tables, with rows, width and missing counts.
 
-def stage_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """The three raw feeds staged as clean typed tables, with rows, width and missing counts."""
-    return stage_all_feeds(_raw_feeds(spark, folder), fresh_store(spark, "staging"))
+    The tables go to ``store``, by default a new namespace.
+    """
+    return stage_all_feeds(_raw_feeds(spark, folder), store or fresh_store(spark, "staging"))
 
 
 def filled_cases(cases: DataFrame) -> DataFrame:
@@ -146,11 +156,11 @@ def incremental_stage(cases: DataFrame, store: TableStore, table: str = "daily_c
                       default_mark: dt.datetime = DEFAULT_HIGH_WATER_MARK) -> DataFrame:
     """Append the daily-case rows landed after the stored high-water mark; store the new mark.
 
-    The mark in effect is the stored one or, if a previous run stopped after appending but
-    before storing its mark, the latest landing already staged, so no row is appended twice
-    and none is skipped.  Marks are kept as microseconds since the epoch, so neither the
-    session nor the Python time zone plays a part.  Returns the rows this run appended (the
-    nine staging columns, filled, and landed_at).
+    A batch ends at the latest landing when it begins, and the mark is stored last.  Rows
+    staged beyond the mark are what a stopped run left, in part or whole; they are taken out and
+    that batch is read again, so no row is appended twice and none is skipped.  Marks are kept as
+    microseconds since the epoch, so neither the session nor the Python time zone plays a part.
+    Returns the rows this run appended (the nine staging columns, filled, and landed_at).
     """
     spark = cases.sparkSession
     store.create_namespace()
@@ -160,24 +170,20 @@ def incremental_stage(cases: DataFrame, store: TableStore, table: str = "daily_c
     if store.exists(MARK_TABLE):
         stored = store.read(MARK_TABLE).agg(F.max("mark_us")).first()[0]
         mark_us = max(mark_us, stored if stored is not None else mark_us)
-    if store.exists(table):
-        # Rows staged after the stored mark exist only if a run stopped before storing its
-        # mark; the filter lets Parquet statistics skip every older row group.
-        staged = (store.read(table).where(F.unix_micros("landed_at") > F.lit(mark_us))
-                  .agg(F.max(F.unix_micros("landed_at"))).first()[0])
-        mark_us = max(mark_us, staged if staged is not None else mark_us)
-    after_mark = F.unix_micros("landed_at") > F.lit(mark_us)
-    batch = clean.fill_missing(cases.where(after_mark).select(*covid.DAILY_CASES.names, "landed_at"),
+    after_mark = F.col("landed_at") > F.timestamp_micros(F.lit(mark_us))  # pushed into the scan
+    end_us = cases.where(after_mark).agg(F.max(F.unix_micros("landed_at"))).first()[0]
+    in_batch = after_mark & (F.col("landed_at") <= F.timestamp_micros(F.lit(end_us)))
+    batch = clean.fill_missing(cases.where(in_batch).select(*covid.DAILY_CASES.names, "landed_at"),
                                covid.DAILY_CASES.names)
     if not store.exists(table):
         store.create_empty(table, batch.schema)
-    store.append(table, batch)
-    appended = store.read(table).where(after_mark)
-    new_mark = appended.agg(F.max(F.unix_micros("landed_at")).alias("mark_us")).first()[0]
-    if new_mark is not None:
-        store.replace(MARK_TABLE, spark.createDataFrame([(new_mark,)], "mark_us bigint")
+    if store.read(table).where(after_mark).limit(1).count():
+        store.replace(table, store.read(table).where(~after_mark))
+    if end_us is not None:
+        store.append(table, batch)
+        store.replace(MARK_TABLE, spark.createDataFrame([(end_us,)], "mark_us bigint")
                       .select("mark_us", F.timestamp_micros("mark_us").alias("mark")))
-    return appended
+    return store.read(table).where(after_mark)
 
 
 def incremental_stage_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +209,8 @@ def upsert_by_landing_day(cases: DataFrame, store: TableStore, table: str = "dai
     so merging a batch again changes nothing and consecutive batches can be merged in one
     pass: each commit merges the pending days in order (``max_days_per_commit`` at most),
     writes a new version of the table and then logs the merged days with that version.  A
-    stopped run leaves at most an unlogged version, which the next run ignores and redoes.
+    stopped run leaves at most an unlogged version, which the next run ignores and redoes.  Rows
+    can still land on a day that is logged, so each run merges the last logged day again.
     """
     spark = cases.sparkSession
     store.create_namespace()
@@ -212,18 +219,23 @@ def upsert_by_landing_day(cases: DataFrame, store: TableStore, table: str = "dai
     columns = ["country", "report_date", *CASE_MEASURES_IN_ORDER, "landed_at"]
     # Landing days are bounded by the calendar, not by the data: a small list on the driver.
     days = sorted(r[0] for r in keyed.select("_day").distinct().collect())
+    again = True  # the last logged day may have grown since
     while True:
         version, merged = 0, set()
         if store.exists(LOG_TABLE):
             log = store.read(LOG_TABLE).collect()
             merged = {r.batch_day for r in log}
             version = max((r.version for r in log), default=0)
-        pending = [d for d in days if d not in merged]
+        pending = [d for d in days if d not in merged or again and d == max(merged)]
+        again = False
         if max_days_per_commit:
             pending = pending[:max_days_per_commit]
         if not pending:
             break
-        batch = keyed.where(F.col("_day").isin(pending))
+        begin, end = (F.timestamp_seconds(F.lit((d - dt.date(1970, 1, 1)).days * 86_400))
+                      for d in (pending[0], pending[-1] + dt.timedelta(days=1)))
+        landed = (F.col("landed_at") >= begin) & (F.col("landed_at") < end)  # pushed into the scan
+        batch = keyed.where(landed & F.col("_day").isin(pending))
         if version:
             merged_rows = merge_latest(store.read(f"{table}_v{version}"), batch,
                                        ["country", "report_date"], order)
@@ -312,10 +324,10 @@ def publish(summary_rows: DataFrame, store: TableStore | JdbcStore, name: str =
     return store.replace(name, published_types(built.where(~too_long_key())))
 
 
-def publish_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The country summary published to a typed table in a second namespace, read back."""
+def publish_summary(spark: SparkSession, folder: str, store: TableStore | JdbcStore | None = None) -> DataFrame:
+    """The country summary published to a typed table of ``store`` (by default a new namespace), read back."""
     rows = summary.country_summary(*[read_table(spark, folder, f.table) for f in covid.FEEDS])
-    return publish(rows, fresh_store(spark, "published"))
+    return publish(rows, store or fresh_store(spark, "published"))
 
 
 def refresh(feeds: dict[str, DataFrame], staging: TableStore, published: TableStore) -> DataFrame:
@@ -324,10 +336,15 @@ def refresh(feeds: dict[str, DataFrame], staging: TableStore, published: TableSt
     return publish(summary.country_summary(*staged), published)
 
 
-def refresh_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw feeds to the published summary table, returned as read back."""
-    return refresh(_raw_feeds(spark, folder), fresh_store(spark, "staging"),
-                   fresh_store(spark, "published"))
+def refresh_summary(spark: SparkSession, folder: str, staging: TableStore | None = None,
+                    published: TableStore | JdbcStore | None = None) -> DataFrame:
+    """Raw feeds to the published summary table, returned as read back.
+
+    Both stores default to new namespaces; with named ones each run replaces the same tables,
+    and ``published.read(SUMMARY_TABLE)`` reads the summary back later.
+    """
+    return refresh(_raw_feeds(spark, folder), staging or fresh_store(spark, "staging"),
+                   published or fresh_store(spark, "published"))
 
 
 # --- landing ------------------------------------------------------------------------------------

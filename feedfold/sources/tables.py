@@ -7,6 +7,8 @@ it back.  A ``TableStore`` is one catalog database whose files live in a shared
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,17 +33,35 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace one table with ``df`` (other tables stay) and return it read back."""
+        """Replace one table with ``df`` (other tables stay) and return it read back.
+
+        The rows go to a new folder first and the table then points there, so a stopped write
+        leaves the old table, and its files never stand in the way of the next try.
+        """
         self.create_namespace()
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
+        path = self._new_folder(name)
+        df.write.parquet(path)
+        self._point(name, df.schema, path)
         return self.read(name)
 
+    def _new_folder(self, name: str) -> str:
+        root = self.spark.catalog.getDatabase(self.database).locationUri
+        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+    def _point(self, name: str, schema: T.StructType, path: str) -> None:
+        """Let the table read the files under ``path``, in one step if its columns stay the same."""
+        columns = [(f.name, f.dataType) for f in schema.fields]
+        if self.exists(name) and [(f.name, f.dataType) for f in self.read(name).schema.fields] == columns:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        listed = ", ".join(f"`{column}` {kind.simpleString()}" for column, kind in columns)
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({listed}) USING parquet LOCATION '{path}'")
+
     def create_empty(self, name: str, schema: T.StructType) -> None:
         """Create an empty typed table, replacing any table of that name."""
-        self.create_namespace()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet")
+        self.replace(name, self.spark.createDataFrame([], schema))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows binding columns by position, as a positional INSERT does."""
@@ -86,7 +106,7 @@ class JdbcStore:
         self.batch_size = batch_size
 
     def replace(self, name: str, df: DataFrame, column_types: str | None = None) -> DataFrame:
-        writer = (df.coalesce(self.num_partitions).write.mode("overwrite")
+        writer = (df.write.mode("overwrite").option("numPartitions", str(self.num_partitions))
                   .option("batchsize", str(self.batch_size)))
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)

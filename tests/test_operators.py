@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from feedfold.operators import clean, combine
+from feedfold.operators import aggregate, clean, columns, combine, documents, stats
 from feedfold.operators.aggregate import aggregate_by
 from feedfold.sources import files
 from feedfold.sources.tables import TableStore
@@ -116,3 +116,26 @@ def test_csv_round_trip_and_small_projections(spark):
     assert clean.select_columns(df, ["x", "k"]).columns == ["x", "k"]
     assert clean.rename_columns(df, {"k": "country"}).columns == ["country", "n", "x"]
     assert [r.k for r in combine.order_by_key(df, "k").collect()] == ["a, x", "b"]
+
+
+def test_missing_values_in_floats_are_skipped(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([("a", 1.0), ("a", nan), ("a", None), ("b", nan)], "k string, v double")
+    assert {r.k: r.v for r in aggregate.aggregate_by(df, "k", {"v": "sum"}).collect()} == {"a": 1.0, "b": 0.0}
+    assert {r.k: r.v for r in aggregate.aggregate_by(df, "k", {"v": "max"}).collect()} == {"a": 1.0, "b": None}
+    other = spark.createDataFrame([("a", 1), ("b", 2)], "k string, w int")
+    complete = df.where("k = 'b' or v = 1")
+    assert [r.k for r in combine.align_complete([complete, other], "k").collect()] == ["a"]
+    assert [r.doc for r in documents.encode_documents(df.where("k = 'b'")).collect()] == ['{"k":"b","v":null}']
+
+
+def test_whole_numbers_beyond_a_doubles_range_differ(spark):
+    df = spark.createDataFrame([(2 ** 53, 2 ** 53 + 1, float(2 ** 53))], "a long, b long, c double")
+    found = {r.column_name: r.duplicate_of for r in columns.duplicate_columns(spark, df).collect()}
+    assert found == {"a": None, "b": None, "c": "a"}
+
+
+def test_constant_columns_have_no_correlation_or_regression(spark):
+    df = spark.createDataFrame([(0.1, float(i), float(i * i)) for i in range(7)], "a double, b double, c double")
+    assert [r.r is None for r in stats.pairwise_correlations(df, ["a", "b", "c"]).collect()] == [True, True, False]
+    assert stats.least_squares(df, "c", ["a", "b"])[0] == [None] * 3
