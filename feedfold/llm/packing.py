@@ -17,7 +17,6 @@ looks up its place.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -28,9 +27,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from feedfold.llm.bpe import vocabulary_json
+from feedfold.llm.bpe import PairIndexEncoder, vocabulary_json
 from feedfold.llm.text import Memo, id_and_text, ids_by_text, text_blocks
 
 CAPACITY = 4096
@@ -50,12 +48,7 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = CAPACITY, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        library = Tokenizer.from_str(shared.value)
-        library.no_truncation()
-        library.no_padding()
-        memo = Memo(lambda words: [np.array(x.ids, np.int32).tobytes() for x in
-                                   library.encode_batch_fast(words, add_special_tokens=False)])
+        memo = Memo(PairIndexEncoder(shared.value).encode)
         for block in text_blocks(batches):
             bounds, ids = ids_by_text(memo, block["text"])
             rows = []
