@@ -13,7 +13,7 @@ rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,34 +89,44 @@ def _append_batch(path: str):
     return write
 
 
+DAY_SECONDS = 86_400
+
+
+def _utc_day(name: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(name)) / DAY_SECONDS).cast("int"))
+
+
 def weekly_confirmed_cases(cases: DataFrame, watermark: str = "14 days") -> DataFrame:
     """Confirmed cases per trimmed country and report week, closed by an event-time watermark.
 
     The event time is the report date (any of the three layouts); rows whose report date
-    cannot be read or whose country is empty are left out.  A week's row is emitted once the
-    watermark passes its end, and reports for weeks already closed are discarded.
+    cannot be read or whose country is empty are left out.  Weeks start on Monday in UTC, whatever
+    the session time zone.  Reports for weeks that the watermark has closed are discarded.
     """
     events = (cases.select(trimmed_key(F.col("country_name")).alias("country"),
-                           parse_report_date(F.col("dateofrecord")).cast("timestamp").alias("event_time"),
+                           F.timestamp_seconds(F.unix_date(parse_report_date(F.col("dateofrecord"))).cast("long") * DAY_SECONDS)
+                           .alias("event_time"),
                            F.col("dailyconfirmed"))
               .where(F.col("country").isNotNull() & (F.col("country") != "") & F.col("event_time").isNotNull()))
     return (events.withWatermark("event_time", watermark)
             .groupBy(F.window("event_time", "7 days", startTime="4 days").alias("week"), "country")
             .agg(F.sum(F.coalesce("dailyconfirmed", F.lit(0))).alias("confirmed"),
                  F.count(F.lit(1)).alias("n_reports"))
-            .select("country", F.col("week.start").cast("date").alias("week_start"),
-                    F.col("week.end").cast("date").alias("week_end"), "confirmed", "n_reports"))
+            .select("country", _utc_day("week.start").alias("week_start"), _utc_day("week.end").alias("week_end"), "confirmed", "n_reports"))
 
 
 def late_data_windowed_cases(spark: SparkSession, landing: str, checkpoint: str, output: str,
                              watermark: str = "14 days", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream weekly confirmed cases per country in append mode, dropping reports behind the watermark.
+    """Stream weekly confirmed cases per country, dropping reports behind the watermark.
+
+    Every batch writes the weeks it changed; the newest row of each country and week is returned,
+    so weeks that are still open are in the result with what has arrived.
 
     Lateness is judged per micro-batch, so ``max_files_per_trigger`` decides how much of the
     landing is read before the watermark moves; ``None`` takes every new file at once.
     """
     cases = read_feed_stream(spark, covid.DAILY_CASES, landing, max_files_per_trigger)
-    query = (weekly_confirmed_cases(cases, watermark).writeStream.outputMode("append")
+    query = (weekly_confirmed_cases(cases, watermark).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(_append_batch(output))
              .trigger(availableNow=True)
@@ -124,7 +134,9 @@ def late_data_windowed_cases(spark: SparkSession, landing: str, checkpoint: str,
              .start())
     query.awaitTermination()
     try:
-        return spark.read.parquet(output).drop("batch_id")
+        newest = F.max(F.struct("batch_id", "confirmed", "n_reports")).alias("newest")
+        return (spark.read.parquet(output).groupBy("country", "week_start", "week_end").agg(newest)
+                .select("country", "week_start", "week_end", "newest.confirmed", "newest.n_reports"))
     except AnalysisException as err:
         if not is_missing_path(err):
             raise

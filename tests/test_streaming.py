@@ -72,4 +72,5 @@ def test_weekly_cases_drop_reports_behind_watermark(spark):
     weeks = {(r.country, str(r.week_start)): (r.confirmed, r.n_reports) for r in out.collect()}
     # The first week closes before the last report lands, so that report is discarded.
     assert weeks[("ABC", "2021-03-01")] == (12, 2)
+    assert weeks[("ABC", "2021-05-31")] == (3, 2)  # still open
     assert frame.count() == 5
