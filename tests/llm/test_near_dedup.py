@@ -2,6 +2,8 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from feedfold.llm import near_dedup
 
@@ -47,7 +49,15 @@ def made_up_texts():
     return dict(enumerate(texts))
 
 
-def test_groups_equal_brute_force(spark):
+def links(texts):
+    """How many other texts each one has a Jaccard similarity of 0.8 or more with."""
+    sets = {i: shingles(t) for i, t in texts.items()}
+    return {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in sets.items() if a) for i, a in sets.items()}
+
+
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_SETS, 7])
+def test_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", block)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, i) for i, t in texts.items()], "doc_id long, text string, size int")
     rows = near_dedup.near_groups(docs).collect()
@@ -55,7 +65,25 @@ def test_groups_equal_brute_force(spark):
     sizes = {}
     for r in rows:
         sizes[r.class_id] = sizes.get(r.class_id, 0) + 1
-    assert all(r.group_size == sizes[r.class_id] and (r.n_links > 0) == (r.group_size > 1) for r in rows)
+    assert all(r.group_size == sizes[r.class_id] for r in rows)
+    assert {r.doc_id: r.n_links for r in rows} == links(texts)
+
+
+def test_repeated_rows_count_as_copies(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (1, text), (2, text + " more"), (3, None), (3, None)]
+    found = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 2), (1, 1, 3, 2), (2, 1, 3, 2), (3, 3, 1, 0), (3, 3, 1, 0)]
+
+
+def test_shared_shingles_do_not_depend_on_the_parts(monkeypatch):
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 400, n)) for n in (1, 50, 200, 200, 300)]
+    i, j = np.triu_indices(len(sets), 1)
+    monkeypatch.setattr(near_dedup, "CODES", 64)
+    monkeypatch.setattr(near_dedup, "PAIRS", 3)
+    found = near_dedup.common_shingles(pa.array([s.tolist() for s in sets]), i, j)
+    assert found.tolist() == [len(np.intersect1d(sets[a], sets[b])) for a, b in zip(i, j, strict=True)]
 
 
 def test_documents(spark, sf0001):
