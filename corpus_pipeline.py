@@ -7,20 +7,18 @@ Each stage works on what the one before has kept, written as Parquet and read ag
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from feedfold.llm.exact_dedup import exact_groups
 from feedfold.llm.near_dedup import near_groups
 from feedfold.llm.packing import pack_documents
-from feedfold.llm.suffix_dedup import remove_repeats
+from feedfold.llm.suffix_dedup import remove_passages
 from feedfold.llm.toxicity import REJECT_SCORE, toxicity, train
 from feedfold.session import run_dir
 
+PASSAGE_WORDS = 51  # a passage of so many words that repeats is cut
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the rejecting score."""
@@ -38,18 +36,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(near_groups(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
 
-@F.pandas_udf(StringType())
-def whole_characters(data: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """UTF-8 text without the characters that a cut has split."""
-    for batch in data:
-        yield batch.map(lambda part: part.decode("utf-8", "ignore"))
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the passages that repeat; ``n_chars`` follows the text."""
-    left = remove_repeats(docs).select("doc_id", whole_characters("kept").alias("text"))
-    rest = docs.drop("text", "n_chars").join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return rest.select(*docs.columns)
+    """All documents without the passages of over 50 words that repeat; ``n_chars`` follows the text."""
+    return remove_passages(docs, PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Remove every passage that repeats anywhere in the corpus, found with suffix arrays.
 
-A passage counts as repeated from ``WINDOW`` bytes on.
+A passage counts as repeated from one window on: ``WINDOW`` bytes, or a number of words.  To count
+words, each is first replaced by a symbol of fixed length.
 
-1. Every window of that length is filed under its least ``GRAM``-byte substring (in a random
+1. Every window of that length is filed under its least substring of half the length (in a random
    order), so equal windows are filed alike.  Neighbouring windows filed under one place form a run.
 2. Runs filed under what stands nowhere else are dropped.  Runs that are equal as a whole are
    repeated as a whole; of these one stands for all.
 3. The rest is gathered by what it is filed under.  A suffix array over its text brings equal
    windows together: suffixes smaller than their successor are sorted, the others induced by
-   scanning the buckets of first bytes, and neighbours with ``WINDOW`` bytes in common repeat.
+   scanning the buckets of first bytes, and neighbours with a whole window in common repeat.
 4. What very many runs are filed under is dealt out in blocks.  Windows are then also compared
    between the blocks, by fingerprint: first what a few neighbouring windows have in common, then
    the windows of those whose common part stands in several places.
@@ -17,6 +18,7 @@ A passage counts as repeated from ``WINDOW`` bytes on.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedfold.llm.text import id_and_text, text_blocks
+from feedfold.llm.text import MEMO_WORDS, id_and_text, text_blocks
 
 WINDOW = 400
-GRAM = 200
+SYMBOL = 6  # bytes that stand for a word
+#: Letters of scripts written without spaces, each of which counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
 SEGMENT = 1 << 17  # windows hashed at once
 BLOCK_RUNS = 600  # runs filed alike that one block holds, about
 NEIGHBOURS = 10  # windows whose common part is compared between blocks before they are
@@ -38,7 +43,7 @@ BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * n
 
 
 def _powers(factor: int) -> np.ndarray:
-    powers = np.full(SEGMENT + WINDOW, factor, np.uint64)
+    powers = np.full(2 * SEGMENT, factor, np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
@@ -60,31 +65,31 @@ class Hashes:
         return raw ^ (raw >> np.uint64(32))
 
 
-def window_runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+def window_runs(data: np.ndarray, owner: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Start, number of windows, where the filed substring begins, its hash and the content's, per run.
 
     ``owner`` tells the texts apart that ``data`` holds in a row; no window crosses them.
     """
-    n = len(data) - WINDOW + 1
+    n, gram = len(data) - window + 1, window // 2
     hashes = Hashes(data)
-    grams = np.arange(len(data) - GRAM + 1)
-    keys = hashes(grams, grams + GRAM)
-    wide = WINDOW - GRAM + 1
+    grams = np.arange(len(data) - gram + 1)
+    keys = hashes(grams, grams + gram)
+    wide = window - gram + 1
     padded = np.full(-(-len(keys) // wide) * wide, np.iinfo(np.uint64).max)
     padded[:len(keys)] = (keys & ~np.uint64((1 << 24) - 1)) | grams.astype(np.uint64)
     rows = padded.reshape(-1, wide)
     ahead = np.minimum.accumulate(rows, 1).ravel()
     behind = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
     place = (np.minimum(behind[:n], ahead[wide - 1:wide - 1 + n]) & np.uint64((1 << 24) - 1)).astype(np.int64)
-    whole = owner[:n] == owner[WINDOW - 1:]
+    whole = owner[:n] == owner[window - 1:]
     fresh = np.append(True, (place[1:] != place[:-1]) | (owner[1:n] != owner[:n - 1]) | (whole[1:] != whole[:-1]))
     starts = np.flatnonzero(fresh)
     counts = np.diff(starts, append=n)
     starts, counts = starts[whole[starts]], counts[whole[starts]]
-    return starts, counts, place[starts] - starts, keys[place[starts]], hashes(starts, starts + counts + WINDOW - 1)
+    return starts, counts, place[starts] - starts, keys[place[starts]], hashes(starts, starts + counts + window - 1)
 
 
-def filed_runs(docs: DataFrame) -> DataFrame:
+def filed_runs(docs: DataFrame, window: int) -> DataFrame:
     """All runs of the whole texts: where they stand, what they are filed under, and their content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -94,9 +99,9 @@ def filed_runs(docs: DataFrame) -> DataFrame:
             data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
             owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
             parts = []
-            for a in range(0, len(data) - WINDOW + 1, SEGMENT):
-                part = slice(a, a + SEGMENT + WINDOW - 1)
-                starts, *rest = window_runs(data[part], owner[part])
+            for a in range(0, len(data) - window + 1, SEGMENT):
+                part = slice(a, a + SEGMENT + window - 1)
+                starts, *rest = window_runs(data[part], owner[part], window)
                 parts.append((starts + a, *rest))
             if parts:
                 starts, counts, grams, keys, contents = map(np.concatenate, zip(*parts, strict=True))
@@ -150,27 +155,27 @@ def suffix_array(text: bytes, depth: int = WINDOW) -> np.ndarray:
     return np.concatenate(order)
 
 
-def equal_windows(text: bytes, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def equal_windows(text: bytes, valid: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Window starts (where ``valid``) in suffix order, and whether each equals the one before it."""
-    order = suffix_array(text)
+    order = suffix_array(text, window)
     order = order[valid[order]]
     starts = order.tolist()
-    windows = (text[i:i + WINDOW] for i in starts)
+    windows = (text[i:i + window] for i in starts)
     same, last = [], None
-    for window in windows:
-        same.append(window == last)
-        last = window
+    for content in windows:
+        same.append(content == last)
+        last = content
     return order, np.array(same, bool)
 
 
-def _cut_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+def _cut_runs(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """Add the bytes of each run, ``piece``."""
     wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "gram", "key", "block", "blocks")).alias("runs"))
     schema = "doc_id long, start long, windows int, gram int, key long, block int, blocks int, piece binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            rows = [(doc_id, *r.values(), text[r["start"]:r["start"] + r["windows"] + WINDOW - 1])
+            rows = [(doc_id, *r.values(), text[r["start"]:r["start"] + r["windows"] + window - 1])
                     for doc_id, text, cuts in zip(block["doc_id"].to_pylist(), block["text"].cast(pa.binary()).to_pylist(),
                                                   block["runs"].to_pylist(), strict=True) for r in cuts]
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
@@ -189,7 +194,7 @@ COMPARED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows",
                       ("prints", pa.list_(pa.struct([("start", pa.int64()), ("print", pa.binary())])))])
 
 
-def _compare(rows: list[dict]) -> pa.RecordBatch:
+def _compare(rows: list[dict], window: int) -> pa.RecordBatch:
     """Repeated windows of runs gathered by key, and fingerprints of those to compare between blocks."""
     text = b"".join(r["piece"] for r in rows)
     sizes = np.array([len(r["piece"]) for r in rows])
@@ -197,7 +202,7 @@ def _compare(rows: list[dict]) -> pa.RecordBatch:
     owner = np.repeat(np.arange(len(rows)), sizes)
     at = np.arange(len(text)) - begins[owner]
     valid = at < np.array([r["windows"] for r in rows])[owner]
-    order, same = equal_windows(text, valid)
+    order, same = equal_windows(text, valid, window)
     repeats = same | np.append(same[1:], False)
     mark = np.zeros(len(text) + 1, bool)
     mark[order[repeats]] = True
@@ -217,28 +222,28 @@ def _compare(rows: list[dict]) -> pa.RecordBatch:
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(single)], strict=False):
         core = int(gram[a] - step[a] * NEIGHBOURS)
         run, starts = owner[single[a]], single[a:b].tolist()
-        row = (ids[run], first[run] + at[single[a]], b - a, _digest(text[core:core + WINDOW - NEIGHBOURS + 1]),
-               [{"start": int(first[run] + at[i]), "print": _digest(text[i:i + WINDOW])} for i in starts])
+        row = (ids[run], first[run] + at[single[a]], b - a, _digest(text[core:core + window - NEIGHBOURS + 1]),
+               [{"start": int(first[run] + at[i]), "print": _digest(text[i:i + window])} for i in starts])
         for values, value in zip(extra, row, strict=True):
             values.append(value)
     columns = [[*own, *more] for own, more in zip(found.values(), extra, strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, COMPARED, strict=True)], schema=COMPARED)
 
 
-def _gathered(pieces: DataFrame) -> DataFrame:
+def _gathered(pieces: DataFrame, window: int) -> DataFrame:
     """Compare the runs of each key and block; several small ones share a suffix array."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
         for batch in batches:
             for row in (r for i in range(0, len(batch), 1000) for r in batch.slice(i, 1000).to_pylist()):
                 if size > SORTED_BYTES and (row["key"], row["block"]) != last:
-                    yield _compare(rows)
+                    yield _compare(rows, window)
                     rows, size = [], 0
                 rows.append(row)
                 size += len(row["piece"])
                 last = row["key"], row["block"]
         if rows:
-            yield _compare(rows)
+            yield _compare(rows, window)
 
     return (pieces.repartition("key", "block").sortWithinPartitions("key", "block")
             .mapInArrow(run, "doc_id long, start long, windows long, core binary, "
@@ -250,9 +255,9 @@ def _repeated(rows: DataFrame, column: str) -> DataFrame:
     return rows.join(rows.groupBy(column).count().where("count > 1").select(column), column)
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``start`` and ``windows``: neighbouring windows that also stand elsewhere."""
-    runs = filed_runs(docs)
+    runs = filed_runs(docs, window)
     filed = _repeated(runs, "key").checkpoint()
     content = ["key", "content", "windows"]
     kinds = filed.groupBy(*content).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "gram")).alias("one"))
@@ -262,16 +267,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
               .select("key", (1 + F.floor(F.col("kinds") / BLOCK_RUNS)).cast("int").alias("blocks")))
     varied = (kinds.join(blocks, "key").select("one.*", "windows", "key", "blocks")
               .withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks")).cast("int")))
-    compared = _gathered(_cut_runs(docs, varied)).checkpoint()
+    compared = _gathered(_cut_runs(docs, varied, window), window).checkpoint()
     prints = _repeated(compared.where("core is not null"), "core").select("doc_id", F.inline("prints"))
     across = _repeated(prints, "print").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
     return entire.union(compared.where("core is null").select("doc_id", "start", "windows")).union(across)
 
 
-def _merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
+def _merged(spans: list[dict], size: int, window: int = WINDOW) -> list[tuple[int, int]]:
     """The byte ranges that windows cover, joined where they touch."""
     merged: list[list[int]] = []
-    for start, end in sorted((s["start"], min(size, s["start"] + s["windows"] + WINDOW - 1)) for s in spans):
+    for start, end in sorted((s["start"], min(size, s["start"] + s["windows"] + window - 1)) for s in spans):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -279,6 +284,11 @@ def _merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in merged]
 
 
+def _spans(windows: DataFrame) -> DataFrame:
+    """All repeated windows of each document in one array."""
+    return windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the bytes left) and ``removed`` (the byte ranges cut out).
 
@@ -286,7 +296,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     nothing is judged again after a cut.  A null text counts as empty.  Texts under WINDOW bytes
     stay whole.  ``doc_id`` must tell the rows apart.
     """
-    spans = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = _spans(repeated_windows(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -304,6 +314,56 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_bytes long, kept binary, removed array<struct<first:long,last:long>>")
 
 
+class _Symbols(dict):
+    """The ASCII symbol of each word; punctuation around a word makes no difference."""
+
+    def __missing__(self, word: str) -> str:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        plain = re.sub(r"^\W+|\W+$", "", word) or word
+        digest = hashlib.blake2b(plain.encode(), digest_size=SYMBOL).digest()
+        self[word] = bytes(b & 127 for b in digest).decode("ascii")
+        return self[word]
+
+
+def word_symbols(docs: DataFrame) -> DataFrame:
+    """The documents with a symbol of ``SYMBOL`` bytes in place of each word, and nothing between."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols = _Symbols()
+        for block in text_blocks(batches):
+            texts = ["".join(map(symbols.__getitem__, WORD.findall(t))) for t in block["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return id_and_text(docs).mapInArrow(run, "doc_id long, text string")
+
+
+def remove_passages(docs: DataFrame, least_words: int) -> DataFrame:
+    """All rows, their ``text`` without the passages of ``least_words`` words or more that repeat.
+
+    Every copy goes, whole words at a time.  Words are compared without the white space and
+    punctuation around them.  A null text becomes an empty one.
+    """
+    window = least_words * SYMBOL
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        left = []
+        for text, found in zip(texts, spans, strict=True):
+            text = text.as_py()
+            if found.is_valid:
+                begins = [m.start() for m in WORD.finditer(text)]
+                ranges = [(-(-a // SYMBOL), b // SYMBOL) for a, b in _merged(found.as_py(), len(begins) * SYMBOL, window)]
+                begins.append(len(text))
+                text = "".join(text[begins[a] if a else 0:begins[b]] for a, b in zip(
+                    [0, *(b for _, b in ranges)], [*(a for a, _ in ranges), len(begins) - 1], strict=True))
+            left.append(text)
+        return pa.array(left, pa.string())
+
+    spans = _spans(repeated_windows(word_symbols(docs), window))
+    return (docs.join(spans, "doc_id", "left")
+            .withColumn("text", cut(F.coalesce("text", F.lit("")), F.col("spans"))).select(*docs.columns))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What repeated passages take from every document."""
     cut = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -66,3 +66,17 @@ def test_documents(spark, sf0001):
 
 def test_no_documents(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_passages_count_words(spark):
+    def words(mark, n):
+        return " ".join(f"{mark}{i}" for i in range(n))
+    long, short, signs = words("a", 51), words("b", 50), "".join(chr(0x4E00 + i) for i in range(60))
+    assert len(long.encode()) < suffix_dedup.WINDOW
+    texts = [f"one {long} two", f"({long.replace(' ', '\n')}), three", f"four {short} five", f"six {short} seven",
+             f"eight {signs}", f"nine {signs}.", None, long + " " + words("c", 9)]
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, doc_id long")
+    found = suffix_dedup.remove_passages(docs, 51)
+    assert found.columns == docs.columns
+    left = {r.doc_id: r.text for r in found.collect()}
+    assert left == {0: "one two", 1: "three", 2: texts[2], 3: texts[3], 4: "eight ", 5: "nine .", 6: "", 7: words("c", 9)}
