@@ -27,8 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of those that differ in white space alone."""
-    return docs.join(exact_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of those that differ in white space alone, and one row of each document.
+
+    Of rows repeated under one id the one with the longest text stays.
+    """
+    kept = docs.join(exact_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    longest = F.struct(F.length("text"), F.xxhash64(*docs.columns))
+    return kept.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), longest).alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedfold.llm.text import MEMO_WORDS, id_and_text, text_blocks
@@ -231,28 +231,40 @@ def _compare(rows: list[dict], window: int) -> pa.RecordBatch:
 
 
 def _gathered(pieces: DataFrame, window: int) -> DataFrame:
-    """Compare the runs of each key and block; several small ones share a suffix array."""
+    """Compare the runs of each key and block; several small ones share a suffix array.
+
+    A run that a repeated row brings once more is left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, last = [], 0, None
+        rows, size, last, place = [], 0, None, None
         for batch in batches:
             for row in (r for i in range(0, len(batch), 1000) for r in batch.slice(i, 1000).to_pylist()):
                 if size > SORTED_BYTES and (row["key"], row["block"]) != last:
                     yield _compare(rows, window)
                     rows, size = [], 0
+                if (row["key"], row["doc_id"], row["start"]) == place:
+                    continue
+                place = row["key"], row["doc_id"], row["start"]
                 rows.append(row)
                 size += len(row["piece"])
                 last = row["key"], row["block"]
         if rows:
             yield _compare(rows, window)
 
-    return (pieces.repartition("key", "block").sortWithinPartitions("key", "block")
+    return (pieces.repartition("key", "block").sortWithinPartitions("key", "block", "doc_id", "start")
             .mapInArrow(run, "doc_id long, start long, windows long, core binary, "
                              "prints array<struct<start:long,print:binary>>"))
 
 
+def _several_places() -> Column:
+    """Whether a group has more than one place; rows repeated under one ``doc_id`` share theirs."""
+    place = F.xxhash64("doc_id", "start")
+    return F.min(place) != F.max(place)
+
+
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in ``column`` stands in another row too."""
-    return rows.join(rows.groupBy(column).count().where("count > 1").select(column), column)
+    """The rows whose value in ``column`` stands in another place too."""
+    return rows.join(rows.groupBy(column).agg(_several_places().alias("several")).where("several").select(column), column)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -260,9 +272,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = filed_runs(docs, window)
     filed = _repeated(runs, "key").checkpoint()
     content = ["key", "content", "windows"]
-    kinds = filed.groupBy(*content).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "gram")).alias("one"))
+    kinds = filed.groupBy(*content).agg(_several_places().alias("several"), F.min(F.struct("doc_id", "start", "gram")).alias("one"))
     kinds = kinds.checkpoint()
-    entire = filed.join(kinds.where("copies > 1").select(*content), content).select("doc_id", "start", F.col("windows").cast("long"))
+    entire = filed.join(kinds.where("several").select(*content), content).select("doc_id", "start", F.col("windows").cast("long"))
     blocks = (kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
               .select("key", (1 + F.floor(F.col("kinds") / BLOCK_RUNS)).cast("int").alias("blocks")))
     varied = (kinds.join(blocks, "key").select("one.*", "windows", "key", "blocks")
@@ -294,7 +306,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Every copy of a repeated passage goes, also within one document; overlapping ones count, and
     nothing is judged again after a cut.  A null text counts as empty.  Texts under WINDOW bytes
-    stay whole.  ``doc_id`` must tell the rows apart.
+    stay whole.  Rows repeated under one ``doc_id`` are one document, no copies of each other.
     """
     spans = _spans(repeated_windows(docs))
 

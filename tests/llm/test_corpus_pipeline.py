@@ -29,3 +29,15 @@ def test_clean_documents_stay(spark, tmp_path):
         assert row.offset == ends[row.sequence_id]
         ends[row.sequence_id] += row.length
     assert {r.doc_id for r in packed} == {*range(1, 31), 32}
+
+
+def test_repeated_rows_are_one_document(spark, tmp_path):
+    long = " ".join(f"word{i}" for i in range(200))
+    rows = [(1, long, "en", None, len(long))] * 2 + [(2, "another short note", "en", None, 18)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(corpus_pipeline.drop_exact_copies(spark, docs, "").collect()) == sorted(set(rows))
+    assert sorted(corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()) == sorted(rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    lengths = {r.doc_id: r.length for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert lengths.keys() == {1, 2} and lengths[1] >= 200

@@ -80,3 +80,13 @@ def test_passages_count_words(spark):
     assert found.columns == docs.columns
     left = {r.doc_id: r.text for r in found.collect()}
     assert left == {0: "one two", 1: "three", 2: texts[2], 3: texts[3], 4: "eight ", 5: "nine .", 6: "", 7: words("c", 9)}
+
+
+@pytest.mark.parametrize("block", [600, 5])
+def test_repeated_rows_are_no_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_RUNS", block)
+    texts = odd_texts()
+    docs = spark.createDataFrame(list(texts.items()) * 2, "doc_id long, text string")
+    found = suffix_dedup.remove_repeats(docs).collect()
+    assert len(found) == 2 * len(texts)
+    assert {(r.doc_id, hashlib.sha256(r.kept).hexdigest()) for r in found} == {(i, e[3]) for i, e in expected(texts).items()}
