@@ -1,7 +1,7 @@
 """License detection with ordered signature rules, in built-in functions alone.
 
 A text becomes its words with one space between.  A license family's rules are tried only where
-the family's keyword stands in the text.  Each match is an interval of words.  Where intervals
+one of the family's keywords stands in the text.  Each match is an interval of words.  Where intervals
 overlap, one inside another goes, and of two that cross the one with the higher priority stays.
 """
 
@@ -15,25 +15,26 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases whose places are always reported, whatever else matches there.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
-#: Label, keyword that must stand in the text, and pattern of the license's name.
+#: Label, keywords, and pattern of the license's name.  Each text that fits the pattern has one of the
+#: keywords as whole words, or as the beginning of a word where it ends in ``*``.
 FAMILIES = (
     ("mit", "mit", r"mit(?: x11)?"),
     ("x11", "x11", r"x11"),
     ("isc", "isc", r"isc"),
-    ("0bsd", "bsd", r"(?:0bsd|0 clause bsd|bsd zero clause|zero clause bsd)"),
+    ("0bsd", "bsd|0bsd", r"(?:0bsd|0 clause bsd|bsd zero clause|zero clause bsd)"),
     ("bsd-2-clause", "bsd", r"(?:(?:2 clause|two clause|simplified|freebsd) bsd|bsd (?:2|two) clause)"),
     ("bsd-3-clause", "bsd", r"(?:(?:3 clause|three clause|new|modified|revised) bsd|bsd (?:3|three) clause)"),
     ("bsd-4-clause", "bsd", r"(?:(?:4 clause|four clause|original) bsd|bsd (?:4|four) clause)"),
     ("bsd", "bsd", r"bsd(?: style)?"),
     ("apache-1.1", "apache", r"apache (?:software )?(?:license )?(?:version |v ?)?1 1"),
-    ("apache-2", "apache", r"(?:asl|apache) (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
-    ("gpl-2", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
+    ("apache-2", "apache|asl", r"(?:asl|apache) (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
+    ("gpl-2", "gpl*", r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3", "gpl*", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
     ("gpl", "general public", r"(?:gnu )?general public"),
-    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?2 1(?: only| or later)?"),
-    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl*", r"(?:gnu )?lgpl ?(?:version |v ?)?2 1(?: only| or later)?"),
+    ("lgpl-3", "lgpl*", r"(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
     ("lgpl", "lesser general public", r"(?:gnu )?lesser general public"),
-    ("agpl-3", "agpl", r"(?:gnu )?agpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
+    ("agpl-3", "agpl*", r"(?:gnu )?agpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public"),
     ("fdl", "free documentation", r"(?:gnu )?free documentation"),
     ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v)?1 1"),
@@ -41,20 +42,20 @@ FAMILIES = (
     ("mpl", "mozilla", r"mozilla public"),
     ("epl-1", "eclipse", r"eclipse public license (?:version |v)?1(?: 0)?"),
     ("epl-2", "eclipse", r"eclipse public license (?:version |v)?2(?: 0)?"),
-    ("cddl", "cddl", r"(?:common development and distribution|cddl)(?: 1 [01])?"),
+    ("cddl", "cddl|common development", r"(?:common development and distribution|cddl)(?: 1 [01])?"),
     ("eupl", "european union", r"european union public(?: licence v? ?1 [12])?"),
     ("artistic-2", "artistic", r"artistic license 2(?: 0)?"),
     ("artistic", "artistic", r"(?:perl )?artistic"),
     ("boost", "boost", r"boost software(?: license (?:version )?1 0)?"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("python", "python", r"(?:psf|python software foundation|python)"),
+    ("python", "python|psf", r"(?:psf|python software foundation|python)"),
     ("php", "php", r"php(?: 3 01)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl(?: 2)?"),
     ("openssl", "openssl", r"openssl"),
     ("sil-ofl", "ofl", r"(?:sil )?ofl(?: 1 1)?"),
-    ("cc0", "cc0", r"(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?"),
+    ("cc0", "cc0|creative commons zero", r"(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?"),
     ("cc-by", "cc by", r"cc by(?! (?:nc|sa|nd))(?: [1234] [05])?"),
     ("cc-by-sa", "cc by sa", r"cc by sa(?: [1234] [05])?"),
     ("cc-by-nd", "cc by nd", r"cc by nd(?: [1234] [05])?"),
@@ -76,7 +77,7 @@ PHRASINGS = (
     (r"licen[cs]e(?: is)? (?:the )?NAME", 1, 0.6),
 )
 
-#: Label, keyword, sentence of the license's own text, priority and confidence.
+#: Label, keywords, sentence of the license's own text, priority and confidence.
 SENTENCES = (
     ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy", 5, 0.95),
     ("isc", "with or without fee", r"permission to use copy modify and or distribute this software for any purpose with or without fee", 5, 0.95),
@@ -92,20 +93,25 @@ def plain_words(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), NOT_WORD, " ")
 
 
+def _gates(keywords: str) -> list[str]:
+    """What to look for in plain words: each keyword with the spaces around it."""
+    return [f" {k[:-1]}" if k.endswith("*") else f" {k} " for k in keywords.split("|")]
+
+
 def _rules() -> Column:
-    """All rules as one constant, grouped by the keyword that gates them."""
+    """All rules as one constant, grouped by the keywords that gate them."""
     gated: dict[str, list[tuple[str, str, int, float]]] = {}
-    for label, keyword, name in FAMILIES:
+    for label, keywords, name in FAMILIES:
         for phrasing, priority, sure in PHRASINGS:
-            gated.setdefault(keyword, []).append((label, phrasing.replace("NAME", name), priority, sure))
-    for label, keyword, sentence, priority, sure in SENTENCES:
-        gated.setdefault(keyword, []).append((label, sentence, priority, sure))
+            gated.setdefault(keywords, []).append((label, phrasing.replace("NAME", name), priority, sure))
+    for label, keywords, sentence, priority, sure in SENTENCES:
+        gated.setdefault(keywords, []).append((label, sentence, priority, sure))
     return F.array(*(
-        F.struct(F.lit(f" {keyword} ").alias("keyword"), F.array(*(
+        F.struct(F.array(*map(F.lit, _gates(keywords))).alias("keywords"), F.array(*(
             F.struct(F.lit(label).alias("label"), F.lit(f"(?i)(?<= )(?:{pattern})(?= )").alias("pattern"),
                      F.lit(priority).alias("priority"), F.lit(sure).alias("sure"))
             for label, pattern, priority, sure in rules)).alias("rules"))
-        for keyword, rules in gated.items()))
+        for keywords, rules in gated.items()))
 
 
 def _places(words: Column, pattern: Column) -> Column:
@@ -118,9 +124,10 @@ def _places(words: Column, pattern: Column) -> Column:
 
 
 def _detections(words: Column) -> Column:
-    """All matches of the rules whose keyword stands in the text."""
+    """All matches of the rules with a keyword in the text."""
     folded = F.lower(words)
-    rules = F.flatten(F.transform(F.filter(_rules(), lambda g: F.contains(folded, g["keyword"])), lambda g: g["rules"]))
+    tried = F.filter(_rules(), lambda g: F.exists(g["keywords"], lambda k: F.contains(folded, k)))
+    rules = F.flatten(F.transform(tried, lambda g: g["rules"]))
     hit = F.filter(rules, lambda r: F.rlike(words, r["pattern"]))
     return F.flatten(F.transform(hit, lambda r: F.transform(_places(words, r["pattern"]), lambda p: F.struct(
         p["first"].alias("first"), p["last"].alias("last"), r["priority"].alias("priority"),
@@ -163,8 +170,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     Spans count words from 0.  A null or empty text has no words and no spans.  Repeated rows are
     searched each; there is no shuffle.
     """
-    keywords = sorted({k for _, k, _ in FAMILIES} | {s[1] for s in SENTENCES})
-    gate = "(?i) (?:" + "|".join(keywords) + ") "
+    keywords = sorted({k[1:] for _, names, *_ in (*FAMILIES, *SENTENCES) for k in _gates(names)})
+    gate = "(?i) (?:" + "|".join(keywords) + ")"
     base = F.concat(*(_phrase_places(phrase, label) for phrase, label in PHRASES))
     nothing = F.array().cast("array<struct<first:bigint,label:string>>")
     spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))

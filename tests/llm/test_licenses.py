@@ -50,3 +50,38 @@ def test_rules_name_licenses_and_suppress_contained_spans(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: [(d.label, d.first, d.last) for d in r.detections] for r in licenses.find_licenses(docs).collect()}
     assert found == {0: [("bsd-3-clause", 0, 9)], 1: [("lgpl", 0, 4)], 2: [("mit", 0, 3)], 3: [("zlib", 2, 3)]}
+
+
+def spellings(pattern):
+    """All texts that fit a pattern of letters, groups, sets and question marks."""
+    def options(at):
+        found, row = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, row, at = found + row, [""], at + 1
+                continue
+            if pattern.startswith("(?!", at):
+                at = options(at + 3)[1] + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = options(at + 3)
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = list(pattern[at + 1:end]), end + 1
+            else:
+                part, at = [pattern[at]], at + 1
+            if pattern[at:at + 1] == "?":
+                part, at = ["", *part], at + 1
+            row = [a + b for a in row for b in part]
+        return found + row, at
+    return options(0)[0]
+
+
+def test_every_name_is_found_on_its_own(spark):
+    cases = [(label, f"Licensed under {name}") for label, _, pattern in licenses.FAMILIES for name in spellings(pattern)]
+    cases += [(label, text) for label, _, pattern, *_ in licenses.SENTENCES for text in spellings(pattern)]
+    cases += [("gpl-2", "Licensed under GPLv2"), ("0bsd", "SPDX-License-Identifier: 0BSD"), ("python", "PSF license")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: {d.label for d in r.detections} for r in licenses.find_licenses(docs).collect()}
+    assert [(*case, found[i]) for i, case in enumerate(cases) if case[0] not in found[i]] == []
