@@ -1,8 +1,9 @@
 """URL verdicts from rules, and for the rest from a tree of path templates.
 
-The paths of each host form a tree.  Segments that vary (numbers, and branches that few pages
-take) become wildcards.  The pages that a rule decides are the labels: each template has a share of
-blocked pages.  Where a host's share for a template doesn't differ clearly from that of all hosts,
+The paths of each host form a tree.  The pages that a rule decides are the labels: each branch and
+each template has a share of blocked pages.  Segments that vary become wildcards: numbers, and
+branches that few pages take unless their share differs clearly from that of the branches beside
+them.  Where a host's share for a template doesn't differ clearly from that of all hosts,
 the branches merge and share their counts.  The smoothed share then decides the pages no rule
 covers.
 """
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A rule fits its host with all subdomains, where the path begins with the rule's.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-BRANCH_PAGES = 5  # a segment that fewer pages of a host share is a wildcard
-BRANCH_SHARE = 0.02  # and so is one that a smaller share of its parent's pages take
+BRANCH_PAGES = 5  # a branch with so many pages of a host never merges with those beside it
 PRIOR_PAGES = 5.0  # weight of the wider share in a template's smoothed one
-CLEAR = 2.0  # standard errors by which a host's share must differ to stand alone
+CLEAR = 2.0  # standard errors by which a host's or a branch's share must differ to stand alone
 REJECT_SHARE = 0.5
 
 
@@ -41,18 +41,30 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
+def _apart(blocked: Column, ruled: Column, share: Column) -> Column:
+    """Whether the blocked ones of some ruled pages differ clearly from what a share leads to expect."""
+    return F.abs(blocked - ruled * share) > CLEAR * F.sqrt(ruled * share * (1 - share))
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``template`` for each distinct ``host`` and ``shape``, given the number of ``pages`` of each.
+    """``template`` for each distinct ``host`` and ``shape``, given the numbers of ``pages`` of each, of
+    those that are ``ruled``, and of ``blocked`` ones among these.
 
     A shape is the array of a path's segments, numbers already being wildcards.
     """
-    places = paths.select("host", "shape", "pages", F.posexplode(F.concat(F.array(F.lit("")), "shape")).alias("depth", "segment"))
+    places = paths.select("host", "shape", "pages", "ruled", "blocked", F.posexplode(F.concat(F.array(F.lit("")), "shape")).alias("depth", "segment"))
     places = places.withColumn("branch", F.concat_ws("/", F.slice("shape", F.lit(1), F.col("depth"))))
-    counts = places.groupBy("host", "depth", "branch").agg(F.sum("pages").alias("taken"))
+    counts = places.groupBy("host", "depth", "branch").agg(
+        F.sum("pages").alias("taken"), F.sum("ruled").alias("n"), F.sum("blocked").alias("b"))
     segments = (places.join(counts, ["host", "depth", "branch"])
-                .groupBy("host", "shape").agg(F.sort_array(F.collect_list(F.struct("depth", "segment", "taken"))).alias("s")))
-    rare = lambda x, i: (x["taken"] < BRANCH_PAGES) | (x["taken"] < BRANCH_SHARE * F.element_at("s", i + 1)["taken"])
-    kept = F.transform(F.slice("s", 2, F.size("s")), lambda x, i: F.when(rare(x, i), "*").otherwise(x["segment"]))
+                .groupBy("host", "shape").agg(F.sort_array(F.collect_list(F.struct("depth", "segment", "taken", "n", "b"))).alias("s")))
+
+    def merges(x: Column, parent: Column) -> Column:
+        alone = (x["n"] > 0) & _apart(x["b"], x["n"], F.try_divide(parent["b"], parent["n"]))
+        return (x["taken"] < BRANCH_PAGES) & ~alone
+
+    kept = F.transform(F.slice("s", 2, F.size("s")), lambda x, i: F.when(
+        merges(x, F.element_at("s", i + 1)), "*").otherwise(x["segment"]))
     return segments.select("host", "shape", F.concat(F.lit("/"), F.array_join(kept, "/")).alias("template"))
 
 
@@ -61,13 +73,15 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     ruled = F.count("rule").alias("ruled"), F.count_if(F.col("ruled_as") == "block").alias("blocked")
     paths = pages.groupBy("host", "shape").agg(F.count("*").alias("pages"), *ruled)
     paths = paths.join(path_templates(paths), ["host", "shape"])
-    own = paths.groupBy("host", "template").agg(F.sum("ruled").alias("n"), F.sum("blocked").alias("b"))
-    wide = own.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-    total = wide.agg(((F.sum("all_b") + 1) / (F.sum("all_n") + 2)).alias("base"))
+    own = paths.groupBy("host", "template").agg(
+        F.sum("pages").alias("pages"), F.sum("ruled").alias("n"), F.sum("blocked").alias("b"))
+    wide = own.groupBy("template").agg(F.sum("pages").alias("pages"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    # Pages without a rule count too: rules gather where pages are bad and say little of all others.
+    total = wide.agg(((F.sum("all_b") + 1) / (F.sum("pages") + 2)).alias("base"))
     wide = (wide.join(F.broadcast(total))  # one row
             .withColumn("wide", (F.col("all_b") + PRIOR_PAGES * F.col("base")) / (F.col("all_n") + PRIOR_PAGES)))
     share = (F.col("b") + PRIOR_PAGES * F.col("wide")) / (F.col("n") + PRIOR_PAGES)
-    apart = F.abs(F.col("b") - F.col("n") * F.col("wide")) > CLEAR * F.sqrt(F.col("n") * F.col("wide") * (1 - F.col("wide")))
+    apart = _apart(F.col("b"), F.col("n"), F.col("wide"))
     judged = own.join(wide, "template").select(
         "host", "template", F.when(apart, share).otherwise(F.col("wide")).alias("blocked_share"))
     return (paths.select("host", "shape", "template").join(judged, ["host", "template"])

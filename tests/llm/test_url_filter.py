@@ -42,3 +42,18 @@ def test_templates_learn_from_ruled_pages(spark):
     found = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
     assert [found[len(rows)].template, found[len(rows)].verdict] == ["/shop/item/*", "block"]
     assert [found[len(rows) + 1].template, found[len(rows) + 1].verdict] == ["/en/news/*", "allow"]
+
+
+def test_a_blocked_section_leaves_the_others_alone(spark):
+    sections = ["de", *(f"{a}{b}" for a in "klmnop" for b in "abcdefghij")]
+    urls = [f"http://example.com/{s}/{i}" for s in sections for i in range(10)]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {r.path.split("/")[1] for r in found if r.verdict == "block"} == {"de"}
+
+
+def test_a_small_branch_merges_only_with_its_like(spark):
+    urls = [f"http://a.net/{c}{d}/x" for c in "abcdefgh" for d in "klmnop"] + ["http://a.net/ok/x"] * 3
+    rules = (("net/", "block"), ("a.net/ok/", "allow"))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.path: r.template for r in url_filter.judge_urls(pages, rules).collect()}
+    assert found["/ak/x"] == "/*/*" and found["/ok/x"].startswith("/ok/")
