@@ -36,7 +36,6 @@ LOOK_ALIKES = {
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "pond scum")
 STEMS = range(4, 9)  # lengths of the word beginnings that can become terms
 LABELLED_DOCS = 40_000  # at most about so many labelled documents teach the lexicon
-MAX_TERMS = 2_000
 LEAST_DOCS = 3  # toxic documents that a term must stand in
 LEAST_SHARE = 0.5  # a term's toxic share of documents, at the lower end of its confidence interval
 REJECT_SCORE = 0.7
@@ -69,7 +68,7 @@ def term_counts(sample: DataFrame) -> pd.DataFrame:
     """Documents and toxic documents with each promising term, by half of the sample.
 
     ``sample`` has ``text``, ``label`` (0 or 1) and ``half`` (0 or 1).  A term ending in a space is
-    a whole word, others are stems.
+    a whole word, others are stems.  The size of the sample bounds their number.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -94,7 +93,7 @@ def term_counts(sample: DataFrame) -> pd.DataFrame:
     halves = [(F.col(f"clean_{i}") + F.col(f"toxic_{i}"), F.col(f"toxic_{i}")) for i in (0, 1)]
     chances = [F.when(t >= LEAST_DOCS, _low(n, t)) for n, t in (*halves, tuple(a + b for a, b in zip(*halves, strict=True)))]
     best = F.greatest(*chances)
-    return (counts.where(best >= LEAST_SHARE).orderBy(F.desc(best), "term").limit(3 * MAX_TERMS)).toPandas()
+    return counts.where(best >= LEAST_SHARE).orderBy(F.desc(best), "term").toPandas()
 
 
 def lexicon(counts: pd.DataFrame, halves: tuple[int, ...] = (0, 1)) -> dict[str, float]:

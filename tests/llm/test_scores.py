@@ -52,3 +52,11 @@ def test_empty_table(spark):
     assert quality.score(docs, labels).collect() == []
     lexicon, weights = toxicity.train(docs, labels)
     assert docs.select(toxicity.toxicity(F.col("text"), lexicon, weights)).collect() == []
+
+
+def test_rare_terms_all_stay(spark):
+    # Made-up words, each in a few toxic documents only.
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) + "qwxyz" for i in range(1500)]
+    rows = [(" ".join(words), 1, i % 2) for i in range(8)] + [("plain words", 0, i % 2) for i in range(8)]
+    counts = toxicity.term_counts(spark.createDataFrame(rows, "text string, label int, half int"))
+    assert {w + " " for w in words} | {w[:n] for w in words for n in range(4, 9)} == set(counts["term"])
