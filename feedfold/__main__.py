@@ -9,8 +9,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from feedfold.plans import (analytics, documents, jobs, landed_files, pipeline, reports, staging,
-                            trends)
+from feedfold.plans import (analytics, changes, documents, jobs, landed_files, panels, pipeline, reports,
+                            staging, trends)
 
 JOBS = {
     "country_summary": jobs.run_country_summary,
@@ -70,6 +70,11 @@ JOBS = {
     "country_clusters": analytics.country_clusters,
     "key_variant_components": analytics.key_variant_components,
     "dedupe_column_values": analytics.dedupe_column_values,
+    "summary_changes": changes.summary_changes,
+    "interpolate_case_totals": panels.interpolate_case_totals,
+    "continent_month_rollup": panels.continent_month_rollup,
+    "daily_country_panel": panels.daily_country_panel,
+    "combine_case_sources": panels.combine_case_sources,
     "weekly_case_trend": trends.weekly_case_trend,
     "vaccination_coverage": trends.vaccination_coverage,
     "published_rejects": pipeline.published_rejects,

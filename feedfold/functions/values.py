@@ -63,6 +63,16 @@ def round_half_even(col: Column, scale: int = 2) -> Column:
     return F.rint(col * F.lit(factor)) / F.lit(factor)
 
 
+def steady_half_even(col: Column, scale: int = 2) -> Column:
+    """Round a double to ``scale`` decimals, halves to even, the same for sums added in any order.
+
+    The last binary digits of a sum depend on that order and would decide ties by chance, so the
+    scaled value is first rounded to six decimals.
+    """
+    factor = float(10 ** scale)
+    return F.rint(F.round(col * F.lit(factor), 6)) / F.lit(factor)
+
+
 def cut_width(col: Column, width: int) -> Column:
     """Keep the first ``width`` characters (code points) of a text value; nulls stay null."""
     return F.when(F.length(col) > width, F.substring(col, 1, width)).otherwise(col)

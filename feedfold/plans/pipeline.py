@@ -113,6 +113,17 @@ def stage_feeds(spark: SparkSession, folder: str, store: TableStore | None = Non
     return stage_all_feeds(_raw_feeds(spark, folder), store or fresh_store(spark, "staging"))
 
 
+def stage_feeds_jdbc(spark: SparkSession, folder: str, store: JdbcStore, prefix: str = "") -> DataFrame:
+    """The three feeds loaded into staging tables of a database, and the country summary of what came back.
+
+    ``prefix`` stands before each table's name, such as a schema and a dot.  Every run creates
+    the tables anew, so one that was stopped is made good by the next.
+    """
+    feeds = _raw_feeds(spark, folder)
+    tables = [store.load(prefix + STAGING_NAMES[f.table], staged_feed(feeds[f.table], f)) for f in covid.FEEDS]
+    return summary.country_summary(*tables)
+
+
 def filled_cases(cases: DataFrame) -> DataFrame:
     """The nine staging columns of the daily-case feed, zero-filled, types unchanged."""
     return clean.fill_missing(cases.select(*covid.DAILY_CASES.names))
@@ -263,16 +274,9 @@ def upsert_daily_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_types(df: DataFrame) -> DataFrame:
     """Summary columns bound by name in published order: four bigint measures, the rest decimal(20,2)."""
-    cols = []
-    for name in covid.SUMMARY_COLUMNS:
-        if name == "country":
-            cols.append(F.col(name))
-        elif name in covid.PUBLISHED_INTEGER_MEASURES:
-            cols.append(F.col(name).cast(T.LongType()).alias(name))
-        else:
-            cols.append(F.bround(F.col(name).cast(T.DecimalType(38, 10)), 2)
-                        .cast(T.DecimalType(20, 2)).alias(name))
-    return df.select(*cols)
+    whole = df.select(*[F.col(c).cast(T.LongType()).alias(c) if c in covid.PUBLISHED_INTEGER_MEASURES else F.col(c)
+                        for c in covid.SUMMARY_COLUMNS])
+    return clean.to_decimal(whole, [c for c in covid.SUMMARY_COLUMNS[1:] if c not in covid.PUBLISHED_INTEGER_MEASURES])
 
 
 def too_long_key() -> F.Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedfold.functions.values import (cut_width, filled, normalize_key, round_half_away,
-                                       round_half_even)
+                                       round_half_even, steady_half_even)
 from feedfold.operators.aggregate import aggregate_by, aggregate_together
 from feedfold.operators.clean import require_columns
 from feedfold.plans import covid
@@ -82,17 +82,19 @@ def _summary_parts(vaccinations: DataFrame, cases: DataFrame, indicators: DataFr
     ]
 
 
-def _finish(combined: DataFrame) -> DataFrame:
+def _finish(combined: DataFrame, steady_ties: bool = False) -> DataFrame:
     """Published column order, doubles rounded to two decimals, halves to even."""
     types = {f.name: f.dataType for f in combined.schema.fields}
+    rounded = steady_half_even if steady_ties else round_half_even
     return combined.select(*[
-        round_half_even(F.col(c), 2).alias(c) if isinstance(types[c], T.DoubleType) else F.col(c)
+        rounded(F.col(c), 2).alias(c) if isinstance(types[c], T.DoubleType) else F.col(c)
         for c in covid.SUMMARY_COLUMNS
     ])
 
 
 def country_summary(vaccinations: DataFrame, cases: DataFrame, indicators: DataFrame,
-                    compat: bool = False, how: str = "inner", per_part: bool = True) -> DataFrame:
+                    compat: bool = False, how: str = "inner", per_part: bool = True,
+                    steady_ties: bool = False) -> DataFrame:
     """One 54-column row per country.
 
     ``how='inner'`` keeps countries present in all three feeds; ``how='outer'`` keeps every
@@ -100,7 +102,8 @@ def country_summary(vaccinations: DataFrame, cases: DataFrame, indicators: DataF
     indicator locations in their written case and cuts vaccination countries to 20
     characters before matching.  Each feed is aggregated on its own and the per-country
     results are lined up by a small final grouping; ``per_part=False`` aggregates the stacked
-    feeds at once instead, the form a streaming query keeps as state.
+    feeds at once instead, the form a streaming query keeps as state.  ``steady_ties`` rounds a
+    mean that lies halfway alike in every run, whatever the order in which its values were added.
     """
     combined = aggregate_together(_summary_parts(vaccinations, cases, indicators, compat), "country",
                                   per_part=per_part)
@@ -109,4 +112,4 @@ def country_summary(vaccinations: DataFrame, cases: DataFrame, indicators: DataF
                                   & (F.col("n_indicators") > 0))
     elif how != "outer":
         raise ValueError("how must be 'inner' or 'outer'")
-    return _finish(combined)
+    return _finish(combined, steady_ties)

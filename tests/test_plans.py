@@ -8,7 +8,8 @@ PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
                 "FlatMapCoGroupsInPandas", "PythonUDF"]
 CROSS_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin"]
 # Jobs whose plan holds a window, and why it is bounded.
-WINDOWED = {"weekly_case_trend"}  # over weekly totals per country, not raw rows
+WINDOWED = {"weekly_case_trend",  # over weekly totals per country, not raw rows
+            "interpolate_case_totals"}  # over one row per country and day
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
