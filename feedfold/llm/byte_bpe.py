@@ -88,22 +88,35 @@ def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, first[:-1]
 
 
-def encode_texts(memo: Memo, texts: list[str]) -> pa.ListArray:
-    """The token ids of each text; ``memo`` gives those of a pre-token as int32 bytes."""
-    codes, first = _code_points(texts)
-    sizes = 1 + (codes >= 0x80).astype(np.int32) + (codes >= 0x800) + (codes >= 0x10000)
-    places = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    begins = pre_tokens(codes, first)
-    offsets = np.append(places[:-1][begins], places[-1])
-    words = pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer("".join(texts).encode())])
-    coded = words.dictionary_encode()
+def encode_pieces(memo: Memo, texts: list[str], offsets: np.ndarray, pieces_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of texts whose pieces begin at the byte ``offsets`` of all texts in a row.
+
+    ``memo`` gives the ids of a piece as int32 bytes.  Returns the bounds of each text in the ids
+    (one more than texts), and the ids.
+    """
+    data = pa.py_buffer("".join(texts).encode())
+    pieces = pa.Array.from_buffers(pa.string(), len(offsets), [None, pa.py_buffer(np.append(offsets, data.size).astype(np.int32)), data])
+    coded = pieces.dictionary_encode()
     encoded = memo(coded.dictionary.to_pylist())
     lengths = np.fromiter((len(x) // 4 for x in encoded), np.int64, len(encoded))
     which = coded.indices.to_numpy()
     ids = spread(np.frombuffer(b"".join(encoded), np.int32), (np.cumsum(lengths) - lengths)[which], lengths[which])
-    ends = np.concatenate([[0], np.cumsum(lengths[which])])
-    words_before = np.concatenate([[0], np.cumsum(begins)])[np.cumsum([0, *map(len, texts)])]
-    return pa.ListArray.from_arrays(pa.array(ends[words_before], pa.int32()), pa.array(ids, pa.int32()))
+    return np.concatenate([[0], np.cumsum(lengths[which])])[pieces_before], ids
+
+
+def encode_texts(memo: Memo, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of each text in the token ids, and the ids; ``memo`` gives those of a pre-token."""
+    codes, first = _code_points(texts)
+    sizes = 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+    begins = pre_tokens(codes, first)
+    pieces_before = np.concatenate([[0], np.cumsum(begins)])[np.cumsum([0, *map(len, texts)])]
+    return encode_pieces(memo, texts, (np.cumsum(sizes) - sizes)[begins], pieces_before)
+
+
+def piece_memo(ranks: bytes) -> Memo:
+    """The ids of pre-tokens by a rank file, computed by the tokenizer library for each new one."""
+    library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={})
+    return Memo(lambda pieces: [np.array(library.encode_ordinary(piece), np.int32).tobytes() for piece in pieces])
 
 
 def long_text_cuttings(long: DataFrame) -> DataFrame:
@@ -152,10 +165,10 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=parse_ranks(shared.value), special_tokens={})
-        memo = Memo(lambda words: [np.array(library.encode_ordinary(w), np.int32).tobytes() for w in words])
+        memo = piece_memo(shared.value)
         for block in text_blocks(batches):
-            ids = encode_texts(memo, block["text"].to_pylist())
+            bounds, flat = encode_texts(memo, block["text"].to_pylist())
+            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
             kept = [c for c in block.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*(block[c] for c in kept), ids], [*kept, "ids"])
 

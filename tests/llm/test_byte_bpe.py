@@ -1,28 +1,28 @@
 """Byte-level encoding against the tiktoken library, and exact round trips, chunks included."""
 
 import random
+from itertools import pairwise
 
-import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedfold.llm import byte_bpe
-from feedfold.llm.text import Memo
 
 RANKS = byte_bpe.read_ranks()
 LIBRARY = tiktoken.Encoding("ranks", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.parse_ranks(RANKS), special_tokens={})
 # Made-up texts around the split pattern's rules.
 TEXTS = ["", " ", "  ", "a", "It's we'll 'tis ''s !'s they're'd 'rex 'v", " 'll\n'll\t's", "a  b   c\n\n d \n", "x y 　z", "naïve 42nd ٣ Ⅷ 漢字kana",
          "<|endoftext|>", "\x00՘ \U0001f600'm", "end's", "end'", "tabs\t\tand \t mixed  "]
-MEMO = Memo(lambda words: [np.array(LIBRARY.encode_ordinary(w), np.int32).tobytes() for w in words])
+MEMO = byte_bpe.piece_memo(RANKS)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.sampled_from("'strevmld aé1٣!?\n\t  漢😀"), max_size=12), max_size=5))
 def test_equals_the_library_on_any_text(texts):
-    assert byte_bpe.encode_texts(MEMO, texts).to_pylist() == [LIBRARY.encode_ordinary(t) for t in texts]
+    bounds, ids = byte_bpe.encode_texts(MEMO, texts)
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [LIBRARY.encode_ordinary(t) for t in texts]
 
 
 def test_every_row_survives(spark):
