@@ -24,4 +24,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     known = training_part(labels, label)
     share = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return id_and_text(docs).join(chosen, "doc_id").select("doc_id", "text", "label")
+    # ``most`` bounds the chosen ids, so every task can have them and no text is shuffled.
+    return id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from feedfold.llm.labels import held_out, labelled_sample
 from feedfold.llm.text import text_blocks, word_codes
 
-#: Cyrillic and Greek letters and digits that pass for Latin letters.
+#: Cyrillic and Greek letters, digits and signs that pass for Latin letters.
 LOOK_ALIKES = {
-    "а": "a", "в": "b", "е": "e", "з": "3", "и": "u", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p",
+    "а": "a", "в": "b", "е": "e", "з": "e", "и": "u", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p",
     "с": "c", "т": "t", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s",
     "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u",
-    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t",
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 }
 #: Phrases in which a term of the lexicon insults nobody.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "pond scum")

@@ -60,3 +60,9 @@ def test_rare_terms_all_stay(spark):
     rows = [(" ".join(words), 1, i % 2) for i in range(8)] + [("plain words", 0, i % 2) for i in range(8)]
     counts = toxicity.term_counts(spark.createDataFrame(rows, "text string, label int, half int"))
     assert {w + " " for w in words} | {w[:n] for w in words for n in range(4, 9)} == set(counts["term"])
+
+
+def test_disguised_letters_read_as_plain_ones():
+    disguises = {"а@4α": "a", "вβ": "b", "еε3з": "e", "иυu": "u", "о0ο": "o", "ѕ5$s": "s", "т7τ": "t", "1ιі": "i"}
+    for signs, letter in disguises.items():
+        assert {toxicity.fold(sign) for sign in signs} == {letter}
