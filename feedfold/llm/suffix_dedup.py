@@ -115,6 +115,29 @@ def filed_runs(docs: DataFrame, window: int) -> DataFrame:
         run, "doc_id long, start long, windows int, gram int, key long, content long")
 
 
+def _sorted_directly(data: np.ndarray, chosen: np.ndarray, depth: int) -> np.ndarray:
+    """The chosen suffixes in the order of (at least) their first ``depth`` bytes, eight at a time.
+
+    Only suffixes that are equal so far are looked at again, and none is copied.
+    """
+    padded = np.append(data, np.zeros(depth + 16, np.uint8))
+    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    order = chosen[::-1].copy()  # a suffix that ends where another goes on in zero bytes comes first
+    group = np.zeros(len(order), np.int64)
+    tied = np.arange(len(order))
+    for offset in range(0, depth, 8):
+        suffixes = order[tied]
+        keys = np.ascontiguousarray(eights[suffixes + offset]).view(">u8").ravel().astype(np.uint64)
+        by_key = np.lexsort((keys, group[tied]))
+        order[tied], keys = suffixes[by_key], keys[by_key]
+        opens = np.append(True, (np.diff(group[tied]) != 0) | (keys[1:] != keys[:-1]))[:len(tied)]
+        group[tied] = tied[np.maximum.accumulate(np.where(opens, np.arange(len(tied)), 0))]
+        tied = tied[~opens | ~np.append(opens[1:], True)[:len(tied)]]
+        if len(tied) == 0:
+            break
+    return order
+
+
 def suffix_array(text: bytes, depth: int = WINDOW) -> np.ndarray:
     """All suffixes in the order of (at least) their first ``depth`` bytes.
 
@@ -126,9 +149,7 @@ def suffix_array(text: bytes, depth: int = WINDOW) -> np.ndarray:
     step = np.sign(np.diff(data.astype(np.int16), append=-1))
     turn = np.where(step != 0, np.arange(n), n - 1)
     smaller = step[np.minimum.accumulate(turn[::-1])[::-1]] > 0  # than the successor
-    chosen = np.flatnonzero(smaller).tolist()
-    chosen.sort(key=lambda i: text[i:i + depth])
-    direct = np.array(chosen, np.int64)
+    direct = _sorted_directly(data, np.flatnonzero(smaller), depth)
     cuts = np.searchsorted(data[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     if n:
@@ -371,13 +392,17 @@ def remove_passages(docs: DataFrame, least_words: int) -> DataFrame:
             left.append(text)
         return pa.array(left, pa.string())
 
-    spans = _spans(repeated_windows(word_symbols(docs), window))
+    spans = _spans(repeated_windows(word_symbols(docs), window)).withColumnRenamed("spans", "_spans")
     return (docs.join(spans, "doc_id", "left")
-            .withColumn("text", cut(F.coalesce("text", F.lit("")), F.col("spans"))).select(*docs.columns))
+            .withColumn("text", cut(F.coalesce("text", F.lit("")), F.col("_spans"))).select(*docs.columns))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What repeated passages take from every document."""
+    """What repeated passages take from every document, and the text that is left.
+
+    A cut can split a character; what is left of it reads as U+FFFD in ``text``.
+    """
     cut = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
-                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

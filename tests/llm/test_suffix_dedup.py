@@ -30,7 +30,7 @@ def expected(texts):
         gone = gone[:-1]
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         spans = int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0
-        rows[key] = (len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+        rows[key] = (len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace"))
     return rows
 
 
