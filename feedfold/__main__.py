@@ -9,8 +9,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from feedfold.plans import (analytics, changes, documents, jobs, landed_files, panels, pipeline, reports,
-                            staging, trends)
+from feedfold.plans import (analytics, changes, documents, epidemics, jobs, landed_files, panels,
+                            pipeline, reports, staging, trends)
 
 JOBS = {
     "country_summary": jobs.run_country_summary,
@@ -75,6 +75,12 @@ JOBS = {
     "continent_month_rollup": panels.continent_month_rollup,
     "daily_country_panel": panels.daily_country_panel,
     "combine_case_sources": panels.combine_case_sources,
+    "epidemic_waves": epidemics.epidemic_waves,
+    "cases_as_known": epidemics.cases_as_known,
+    "country_profile_history": epidemics.country_profile_history,
+    "vaccine_rollout": epidemics.vaccine_rollout,
+    "lagged_correlations": epidemics.lagged_correlations,
+    "case_forecast": epidemics.case_forecast,
     "weekly_case_trend": trends.weekly_case_trend,
     "vaccination_coverage": trends.vaccination_coverage,
     "published_rejects": pipeline.published_rejects,

@@ -31,6 +31,15 @@ def _keyed_by_day(df: DataFrame, key: str, date: str, values: list[Column]) -> D
 # --- gaps in cumulative series -------------------------------------------------------------------
 
 
+def with_missing_days(df: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """One row per calendar day from a key's first to its last ``report_date``; added days have nulls."""
+    following = F.lead("report_date").over(Window.partitionBy(key).orderBy("report_date"))
+    bounded = df.select(key, F.col("report_date").alias("_reported"), *measures, F.coalesce(F.date_sub(following, 1), "report_date").alias("_last"))
+    days = bounded.withColumn("day", F.explode(F.sequence("_reported", "_last")))
+    return days.select(key, F.col("day").alias("report_date"),
+                       *[F.when(F.col("day") == F.col("_reported"), F.col(m)).alias(m) for m in measures])
+
+
 def _on_line(name: str) -> Column:
     """The value on the straight line between the known values before and after a day."""
     before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")

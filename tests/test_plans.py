@@ -9,7 +9,10 @@ PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 CROSS_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin"]
 # Jobs whose plan holds a window, and why it is bounded.
 WINDOWED = {"weekly_case_trend",  # over weekly totals per country, not raw rows
-            "interpolate_case_totals"}  # over one row per country and day
+            "interpolate_case_totals", "epidemic_waves", "case_forecast",  # over one row per country and day
+            "cases_as_known",  # over a report's landing months
+            "country_profile_history",  # over a country's landings of one month
+            "vaccine_rollout"}  # over one row per country
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
