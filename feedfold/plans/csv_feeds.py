@@ -41,13 +41,14 @@ def stage_csv_files(spark: SparkSession, files: Mapping[str, str], store: TableS
     ``files`` gives the folder of each feed's files by the feed's label, ``names`` the tables to
     replace (by default named like the labels).  Columns bind by position, and files with another
     number of columns are an error.  Missing-value tokens are filled, rates rounded.  Rows and
-    totals are taken from the written tables, missing values from the files.
+    totals are taken from the written tables, missing values from the files, which are parsed
+    once and kept in the shared folder.
     """
     names = {f.label: f.label for f in covid.FEEDS} | dict(names or {})
     report = None
     for feed in covid.FEEDS:
         table_name = names[feed.label]
-        rows = read_csv(spark, files[feed.label], covid.landed_schema(feed), multiline=True, by="position")
+        rows = read_csv(spark, files[feed.label], covid.landed_schema(feed), multiline=True, by="position").checkpoint()
         table = store.replace(table_name, staged_feed(rows, feed))
         columns = (control_totals(table, table_name).join(profile.null_profile(rows, table_name), ["table_name", "column_name"])
                    .select("table_name", "column_name", "n_rows", "n_missing", "total"))

@@ -51,11 +51,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def _cast_text(col, dtype: T.DataType):
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         # Numbers such as '12.0' are valid integers; round rather than fail or truncate.
-        return F.round(col.cast(T.DecimalType(38, 10)), 0).cast(dtype)
+        return F.coalesce(col.try_cast(dtype), F.round(col.cast(T.DecimalType(38, 10)), 0).cast(dtype))
     return col.cast(dtype)
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
     """Replace ``path`` with UTF-8 CSV files with a header; null and NaN are written as empty fields.
 
     Text is written as it is, with spaces, quotes and line breaks.  Files with line breaks inside
