@@ -26,30 +26,35 @@ FAMILIES = (
     ("bsd-3-clause", "bsd", r"(?:(?:3 clause|three clause|new|modified|revised) bsd|bsd (?:3|three) clause)"),
     ("bsd-4-clause", "bsd", r"(?:(?:4 clause|four clause|original) bsd|bsd (?:4|four) clause)"),
     ("bsd", "bsd", r"bsd(?: style)?"),
+    ("mit-0", "mit", r"mit 0"),
+    ("apache", "apache", r"apache(?: software)?"),
     ("apache-1.1", "apache", r"apache (?:software )?(?:license )?(?:version |v ?)?1 1"),
     ("apache-2", "apache|asl", r"(?:asl|apache) (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
     ("gpl-2", "gpl*", r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?(?: only| or later)?"),
     ("gpl-3", "gpl*", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
-    ("gpl", "general public", r"(?:gnu )?general public"),
+    ("gpl", "general public|gpl", r"(?:gnu )?(?:general public|gpl)"),
+    ("lgpl-2", "lgpl*", r"(?:gnu )?lgpl ?(?:version |v ?)?2(?: 0)?(?: only| or later)?"),
     ("lgpl-2.1", "lgpl*", r"(?:gnu )?lgpl ?(?:version |v ?)?2 1(?: only| or later)?"),
     ("lgpl-3", "lgpl*", r"(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
-    ("lgpl", "lesser general public", r"(?:gnu )?lesser general public"),
+    ("lgpl", "lesser general public|lgpl", r"(?:gnu )?(?:lesser general public|lgpl)"),
     ("agpl-3", "agpl*", r"(?:gnu )?agpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
-    ("agpl", "affero", r"(?:gnu )?affero general public"),
-    ("fdl", "free documentation", r"(?:gnu )?free documentation"),
-    ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v)?1 1"),
-    ("mpl-2", "mozilla", r"mozilla public license (?:version |v)?2(?: 0)?"),
-    ("mpl", "mozilla", r"mozilla public"),
-    ("epl-1", "eclipse", r"eclipse public license (?:version |v)?1(?: 0)?"),
-    ("epl-2", "eclipse", r"eclipse public license (?:version |v)?2(?: 0)?"),
+    ("agpl", "affero|agpl", r"(?:gnu )?(?:affero general public|agpl)"),
+    ("fdl", "free documentation|gfdl", r"(?:gnu )?(?:free documentation|gfdl)(?: 1 [123])?(?: only| or later)?"),
+    ("mpl-1.1", "mpl*", r"mpl ?(?:version |v ?)?1 1"),
+    ("mpl-2", "mpl*", r"mpl ?(?:version |v ?)?2(?: 0)?"),
+    ("mpl", "mozilla|mpl", r"(?:mozilla public|mpl)"),
+    ("epl-1", "epl*", r"epl ?(?:version |v ?)?1(?: 0)?"),
+    ("epl-2", "epl*", r"epl ?(?:version |v ?)?2(?: 0)?"),
+    ("epl", "eclipse|epl", r"(?:eclipse public|epl)"),
     ("cddl", "cddl|common development", r"(?:common development and distribution|cddl)(?: 1 [01])?"),
-    ("eupl", "european union", r"european union public(?: licence v? ?1 [12])?"),
-    ("artistic-2", "artistic", r"artistic license 2(?: 0)?"),
+    ("eupl", "european union|eupl", r"(?:european union public|eupl)(?: v?1 [12])?"),
+    ("artistic-2", "artistic", r"artistic 2(?: 0)?"),
     ("artistic", "artistic", r"(?:perl )?artistic"),
+    ("boost", "bsl", r"bsl 1 0"),
     ("boost", "boost", r"boost software(?: license (?:version )?1 0)?"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("python", "python|psf", r"(?:psf|python software foundation|python)"),
+    ("python", "python|psf", r"(?:psf|python software foundation|python)(?: 2 0)?"),
     ("php", "php", r"php(?: 3 01)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl(?: 2)?"),
@@ -67,6 +72,25 @@ FAMILIES = (
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial(?: [1234] [05])?(?: international)?"),
 )
 
+#: Label, keywords, name and version of licenses whose version follows the word license.
+VERSIONS = (
+    ("apache-1.1", "apache", r"apache(?: software)?", r"1 1"),
+    ("apache-2", "apache", r"apache(?: software)?", r"2(?: 0)?"),
+    ("gpl-2", "general public", r"(?:gnu )?general public", r"2(?: 0)?"),
+    ("gpl-3", "general public", r"(?:gnu )?general public", r"3(?: 0)?"),
+    ("lgpl-2", "lesser general public", r"(?:gnu )?lesser general public", r"2(?: 0)?"),
+    ("lgpl-2.1", "lesser general public", r"(?:gnu )?lesser general public", r"2 1"),
+    ("lgpl-3", "lesser general public", r"(?:gnu )?lesser general public", r"3(?: 0)?"),
+    ("agpl-3", "affero", r"(?:gnu )?affero general public", r"3(?: 0)?"),
+    ("fdl", "free documentation", r"(?:gnu )?free documentation", r"1 [123]"),
+    ("mpl-1.1", "mozilla", r"mozilla public", r"1 1"),
+    ("mpl-2", "mozilla", r"mozilla public", r"2(?: 0)?"),
+    ("epl-1", "eclipse", r"eclipse public", r"1(?: 0)?"),
+    ("epl-2", "eclipse", r"eclipse public", r"2(?: 0)?"),
+    ("eupl", "european union", r"european union public", r"1 [12]"),
+    ("artistic-2", "artistic", r"artistic", r"2(?: 0)?"),
+)
+
 #: Phrasings around a name (marked NAME), their priority and confidence, the surest first.
 PHRASINGS = (
     (r"spdx license identifier NAME", 5, 1.0),
@@ -77,6 +101,13 @@ PHRASINGS = (
     (r"licen[cs]e(?: is)? (?:the )?NAME", 1, 0.6),
 )
 
+#: Phrasings around a name with its version, which also stands alone.
+VERSIONED_PHRASINGS = (
+    (r"(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms of (?:the )?)?NAME", 4, 0.95),
+    (r"(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?NAME", 3, 0.9),
+    (r"NAME", 2, 0.8),
+)
+
 #: Label, keywords, sentence of the license's own text, priority and confidence.
 SENTENCES = (
     ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy", 5, 0.95),
@@ -104,6 +135,10 @@ def _rules() -> Column:
     for label, keywords, name in FAMILIES:
         for phrasing, priority, sure in PHRASINGS:
             gated.setdefault(keywords, []).append((label, phrasing.replace("NAME", name), priority, sure))
+    for label, keywords, name, version in VERSIONS:
+        for phrasing, priority, sure in VERSIONED_PHRASINGS:
+            full = f"{name} licen[cs]e (?:version |v ?)?{version}(?: only| or (?:any )?later(?: version)?)?"
+            gated.setdefault(keywords, []).append((label, phrasing.replace("NAME", full), priority, sure))
     for label, keywords, sentence, priority, sure in SENTENCES:
         gated.setdefault(keywords, []).append((label, sentence, priority, sure))
     return F.array(*(
@@ -170,7 +205,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     Spans count words from 0.  A null or empty text has no words and no spans.  Repeated rows are
     searched each; there is no shuffle.
     """
-    keywords = sorted({k[1:] for _, names, *_ in (*FAMILIES, *SENTENCES) for k in _gates(names)})
+    keywords = sorted({k[1:] for _, names, *_ in (*FAMILIES, *VERSIONS, *SENTENCES) for k in _gates(names)})
     gate = "(?i) (?:" + "|".join(keywords) + ")"
     base = F.concat(*(_phrase_places(phrase, label) for phrase, label in PHRASES))
     nothing = F.array().cast("array<struct<first:bigint,label:string>>")

@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import pytest
 
@@ -80,8 +81,36 @@ def spellings(pattern):
 
 def test_every_name_is_found_on_its_own(spark):
     cases = [(label, f"Licensed under {name}") for label, _, pattern in licenses.FAMILIES for name in spellings(pattern)]
+    cases += [(label, f"{name} License {version}") for label, _, *parts in licenses.VERSIONS for name, version in product(*map(spellings, parts))]
     cases += [(label, text) for label, _, pattern, *_ in licenses.SENTENCES for text in spellings(pattern)]
     cases += [("gpl-2", "Licensed under GPLv2"), ("0bsd", "SPDX-License-Identifier: 0BSD"), ("python", "PSF license")]
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
     found = {r.doc_id: {d.label for d in r.detections} for r in licenses.find_licenses(docs).collect()}
     assert [(*case, found[i]) for i, case in enumerate(cases) if case[0] not in found[i]] == []
+
+
+# License notices as projects write them.
+NOTICES = [
+    ("Released under the GPL.", "gpl"), ("Apache License 2.0", "apache-2"), ("SPDX-License-Identifier: MPL-2.0", "mpl-2"),
+    ("Licensed under the LGPL", "lgpl"), ("AGPL license", "agpl"), ("Licensed under the Apache License", "apache"),
+    ("SPDX-License-Identifier: EPL-2.0", "epl-2"), ("GNU General Public License, version 3", "gpl-3"),
+    ('Licensed under the Apache License, Version 2.0 (the "License");', "apache-2"), ("License: Apache-2.0", "apache-2"),
+    ("This project is licensed under the GNU General Public License v2.0", "gpl-2"), ("GNU GPL v3 license", "gpl-3"),
+    ("GNU Lesser General Public License v2.1 or later", "lgpl-2.1"), ("GNU Affero General Public License v3.0", "agpl-3"),
+    ("the terms of the Mozilla Public License, v. 2.0", "mpl-2"), ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3"),
+    ("SPDX-License-Identifier: LGPL-2.1-only", "lgpl-2.1"), ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"),
+    ("SPDX-License-Identifier: BSL-1.0", "boost"), ("SPDX-License-Identifier: Artistic-2.0", "artistic-2"),
+    ("SPDX-License-Identifier: EUPL-1.2", "eupl"), ("SPDX-License-Identifier: GFDL-1.3-only", "fdl"), ("SPDX-License-Identifier: MIT-0", "mit-0"),
+    ("SPDX-License-Identifier: CDDL-1.0", "cddl"), ("SPDX-License-Identifier: PSF-2.0", "python"), ("SPDX-License-Identifier: CC0-1.0", "cc0"),
+    ("SPDX-License-Identifier: CC-BY-SA-4.0", "cc-by-sa"), ("SPDX-License-Identifier: OFL-1.1", "sil-ofl"),
+    ("made available under the terms of the Eclipse Public License 2.0", "epl-2"), ("Distributed under the Boost Software License, Version 1.0.", "boost"),
+    ("Released under the MIT license", "mit"), ("distributed under the ISC License", "isc"), ("It is released into the public domain.", "public-domain"),
+    ("the apache helicopter flew over a public general", ""), ("A driving license is needed", ""),
+]
+
+
+def test_real_notices_get_one_right_label(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(NOTICES)], "doc_id long, text string")
+    found = {r.doc_id: ",".join(sorted({d.label for d in r.detections})) for r in licenses.find_licenses(docs).collect()}
+    assert {text: found[i] for i, (text, label) in enumerate(NOTICES) if found[i] != label} == {}
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
