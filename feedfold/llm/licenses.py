@@ -130,23 +130,24 @@ def _gates(keywords: str) -> list[str]:
 
 
 def _rules() -> Column:
-    """All rules as one constant, grouped by the keywords that gate them."""
-    gated: dict[str, list[tuple[str, str, int, float]]] = {}
-    for label, keywords, name in FAMILIES:
-        for phrasing, priority, sure in PHRASINGS:
-            gated.setdefault(keywords, []).append((label, phrasing.replace("NAME", name), priority, sure))
-    for label, keywords, name, version in VERSIONS:
-        for phrasing, priority, sure in VERSIONED_PHRASINGS:
-            full = f"{name} licen[cs]e (?:version |v ?)?{version}(?: only| or (?:any )?later(?: version)?)?"
-            gated.setdefault(keywords, []).append((label, phrasing.replace("NAME", full), priority, sure))
-    for label, keywords, sentence, priority, sure in SENTENCES:
-        gated.setdefault(keywords, []).append((label, sentence, priority, sure))
+    """All names as one constant, each with its rules, grouped by the keywords that gate them."""
+    gated: dict[str, list[tuple[str, list[tuple[str, str, int, float]]]]] = {}
+    later = "(?: only| or (?:any )?later(?: version)?)?"
+    named = [(label, keywords, name, PHRASINGS) for label, keywords, name in FAMILIES]
+    named += [(label, keywords, f"{name} licen[cs]e (?:version |v ?)?{version}{later}", VERSIONED_PHRASINGS)
+              for label, keywords, name, version in VERSIONS]
+    named += [(label, keywords, sentence, (("NAME", priority, sure),)) for label, keywords, sentence, priority, sure in SENTENCES]
+    for label, keywords, name, phrasings in named:
+        rules = [(label, phrasing.replace("NAME", name), priority, sure) for phrasing, priority, sure in phrasings]
+        gated.setdefault(keywords, []).append((name, rules))
     return F.array(*(
         F.struct(F.array(*map(F.lit, _gates(keywords))).alias("keywords"), F.array(*(
-            F.struct(F.lit(label).alias("label"), F.lit(f"(?i)(?<= )(?:{pattern})(?= )").alias("pattern"),
-                     F.lit(priority).alias("priority"), F.lit(sure).alias("sure"))
-            for label, pattern, priority, sure in rules)).alias("rules"))
-        for keywords, rules in gated.items()))
+            F.struct(F.lit(f"(?i) (?:{name}) ").alias("name"), F.array(*(
+                F.struct(F.lit(label).alias("label"), F.lit(f"(?i)(?<= )(?:{pattern})(?= )").alias("pattern"),
+                         F.lit(priority).alias("priority"), F.lit(sure).alias("sure"))
+                for label, pattern, priority, sure in rules)).alias("rules"))
+            for name, rules in names)).alias("names"))
+        for keywords, names in gated.items()))
 
 
 def _places(words: Column, pattern: Column) -> Column:
@@ -159,10 +160,11 @@ def _places(words: Column, pattern: Column) -> Column:
 
 
 def _detections(words: Column) -> Column:
-    """All matches of the rules with a keyword in the text."""
+    """All matches of the rules whose keyword, and then whose name, stands in the text."""
     folded = F.lower(words)
     tried = F.filter(_rules(), lambda g: F.exists(g["keywords"], lambda k: F.contains(folded, k)))
-    rules = F.flatten(F.transform(tried, lambda g: g["rules"]))
+    names = F.filter(F.flatten(F.transform(tried, lambda g: g["names"])), lambda n: F.rlike(words, n["name"]))
+    rules = F.flatten(F.transform(names, lambda n: n["rules"]))
     hit = F.filter(rules, lambda r: F.rlike(words, r["pattern"]))
     return F.flatten(F.transform(hit, lambda r: F.transform(_places(words, r["pattern"]), lambda p: F.struct(
         p["first"].alias("first"), p["last"].alias("last"), r["priority"].alias("priority"),
