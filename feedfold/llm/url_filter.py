@@ -1,9 +1,9 @@
 """URL verdicts from rules, and for the rest from a tree of path templates.
 
 The paths of each host form a tree.  The pages that a rule decides are the labels: each branch and
-each template has a share of blocked pages.  Segments that vary become wildcards: numbers, and
-branches that few pages take unless their share differs clearly from that of the branches beside
-them.  Where a host's share for a template doesn't differ clearly from that of all hosts,
+each template has a share of blocked pages.  Segments that vary become wildcards: numbers, segments
+that few pages take, and those at places where many different ones stand, whatever their size.  A
+branch whose share differs clearly from that of all branches beside it is never merged.  Where a host's share for a template doesn't differ clearly from that of all hosts,
 the branches merge and share their counts.  The smoothed share then decides the pages no rule
 covers.
 """
@@ -15,10 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedfold.llm.crowds import join_spread
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A rule fits its host with all subdomains, where the path begins with the rule's.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-BRANCH_PAGES = 5  # a branch with so many pages of a host never merges with those beside it
+VARIED = 20  # with so many different segments at one place of a host, the segment is a variable
+BRANCH_PAGES = 5  # and so is one that fewer pages take
 PRIOR_PAGES = 5.0  # weight of the wider share in a template's smoothed one
 CLEAR = 2.0  # standard errors by which a host's or a branch's share must differ to stand alone
 REJECT_SHARE = 0.5
@@ -41,31 +44,38 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _apart(blocked: Column, ruled: Column, share: Column) -> Column:
-    """Whether the blocked ones of some ruled pages differ clearly from what a share leads to expect."""
-    return F.abs(blocked - ruled * share) > CLEAR * F.sqrt(ruled * share * (1 - share))
+def _apart(blocked: Column, pages: Column, share: Column) -> Column:
+    """Whether the blocked ones of some pages differ clearly from what a share leads to expect."""
+    return F.abs(blocked - pages * share) > CLEAR * F.sqrt(pages * share * (1 - share))
+
+
+def _branches(shape: str) -> Column:
+    """A hash of each beginning of a path, from the empty one to the whole."""
+    first = F.array(F.lit(0).cast("long"))
+    return F.aggregate(shape, first, lambda found, s: F.concat(found, F.array(F.xxhash64(F.element_at(found, -1), s))))
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``template`` for each distinct ``host`` and ``shape``, given the numbers of ``pages`` of each, of
-    those that are ``ruled``, and of ``blocked`` ones among these.
+    """``template`` for each distinct ``host`` and ``shape``, given the numbers of ``pages`` of each and
+    of ``blocked`` ones among these.
 
-    A shape is the array of a path's segments, numbers already being wildcards.
+    A shape is the array of a path's segments, numbers already being wildcards.  Pages without a
+    rule count as not blocked when a branch is compared with all that leave the same place.
     """
-    places = paths.select("host", "shape", "pages", "ruled", "blocked", F.posexplode(F.concat(F.array(F.lit("")), "shape")).alias("depth", "segment"))
-    places = places.withColumn("branch", F.concat_ws("/", F.slice("shape", F.lit(1), F.col("depth"))))
-    counts = places.groupBy("host", "depth", "branch").agg(
-        F.sum("pages").alias("taken"), F.sum("ruled").alias("n"), F.sum("blocked").alias("b"))
-    segments = (places.join(counts, ["host", "depth", "branch"])
-                .groupBy("host", "shape").agg(F.sort_array(F.collect_list(F.struct("depth", "segment", "taken", "n", "b"))).alias("s")))
+    node = ["host", "depth", "branch"]
+    places = (paths.select("host", "shape", "pages", "blocked", F.posexplode(_branches("shape")).alias("depth", "branch"))
+              .withColumn("next", F.get("shape", F.col("depth"))))
+    counts = places.groupBy(*node).agg(F.sum("pages").alias("taken"), F.sum("blocked").alias("b"),
+                                       F.count_distinct("next").alias("kinds"), F.count("*").alias("met"))
+    along = (join_spread(places.select("shape", *node), counts, node, ["shape"]).groupBy("host", "shape")
+             .agg(F.sort_array(F.collect_list(F.struct("depth", "taken", "b", "kinds"))).alias("s")))
 
     def merges(x: Column, parent: Column) -> Column:
-        alone = (x["n"] > 0) & _apart(x["b"], x["n"], F.try_divide(parent["b"], parent["n"]))
-        return (x["taken"] < BRANCH_PAGES) & ~alone
+        varies = (x["taken"] < BRANCH_PAGES) | (parent["kinds"] >= VARIED)
+        return varies & ~_apart(x["b"], x["taken"], parent["b"] / parent["taken"])
 
-    kept = F.transform(F.slice("s", 2, F.size("s")), lambda x, i: F.when(
-        merges(x, F.element_at("s", i + 1)), "*").otherwise(x["segment"]))
-    return segments.select("host", "shape", F.concat(F.lit("/"), F.array_join(kept, "/")).alias("template"))
+    kept = F.transform("shape", lambda segment, i: F.when(merges(F.get("s", i + 1), F.get("s", i)), "*").otherwise(segment))
+    return along.select("host", "shape", F.concat(F.lit("/"), F.array_join(kept, "/")).alias("template"))
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:

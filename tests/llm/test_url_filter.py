@@ -57,3 +57,20 @@ def test_a_small_branch_merges_only_with_its_like(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.path: r.template for r in url_filter.judge_urls(pages, rules).collect()}
     assert found["/ak/x"] == "/*/*" and found["/ok/x"].startswith("/ok/")
+
+
+def test_large_branches_merge_only_with_their_like(spark):
+    # Made-up site: 40 titles with many pages each, and one of them blocked.
+    titles = [f"{a}{b}-title" for a in "abcde" for b in "klmnopqr"]
+    urls = [f"http://blog.io/{t}/{page}" for t in titles for page in ("text", "notes", "print") for _ in range(10)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.path: r for r in url_filter.judge_urls(pages, [("blog.io/ak-title/", "block")]).collect()}
+    assert {r.template for p, r in found.items() if "ak-title" not in p} == {"/*/text", "/*/notes", "/*/print"}
+    assert found["/ak-title/text"].template == "/ak-title/text"
+    assert {p.split("/")[1] for p, r in found.items() if r.verdict == "block"} == {"ak-title"}
+
+
+def test_a_path_with_very_many_segments(spark):
+    urls = ["http://a.io/" + "x/" * 3000, "http://a.io/x"]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert sorted(len(r.path) for r in found) == [2, 6001]
