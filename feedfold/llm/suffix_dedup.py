@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedfold.llm.crowds import join_spread
 from feedfold.llm.text import MEMO_WORDS, id_and_text, text_blocks
 
 WINDOW = 400
@@ -34,6 +35,7 @@ SYMBOL = 6  # bytes that stand for a word
 #: Letters of scripts written without spaces, each of which counts as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
+PLACE = ["doc_id", "start"]  # where a run or window stands
 SEGMENT = 1 << 17  # windows hashed at once
 BLOCK_RUNS = 600  # runs filed alike that one block holds, about
 NEIGHBOURS = 10  # windows whose common part is compared between blocks before they are
@@ -279,13 +281,14 @@ def _gathered(pieces: DataFrame, window: int) -> DataFrame:
 
 def _several_places() -> Column:
     """Whether a group has more than one place; rows repeated under one ``doc_id`` share theirs."""
-    place = F.xxhash64("doc_id", "start")
+    place = F.xxhash64(*PLACE)
     return F.min(place) != F.max(place)
 
 
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value in ``column`` stands in another place too."""
-    return rows.join(rows.groupBy(column).agg(_several_places().alias("several")).where("several").select(column), column)
+    repeated = rows.groupBy(column).agg(_several_places().alias("several"), F.count("*").alias("met")).where("several")
+    return join_spread(rows, repeated.drop("several").checkpoint(), [column], PLACE)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -293,12 +296,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = filed_runs(docs, window)
     filed = _repeated(runs, "key").checkpoint()
     content = ["key", "content", "windows"]
-    kinds = filed.groupBy(*content).agg(_several_places().alias("several"), F.min(F.struct("doc_id", "start", "gram")).alias("one"))
-    kinds = kinds.checkpoint()
-    entire = filed.join(kinds.where("several").select(*content), content).select("doc_id", "start", F.col("windows").cast("long"))
-    blocks = (kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
-              .select("key", (1 + F.floor(F.col("kinds") / BLOCK_RUNS)).cast("int").alias("blocks")))
-    varied = (kinds.join(blocks, "key").select("one.*", "windows", "key", "blocks")
+    kinds = filed.groupBy(*content).agg(_several_places().alias("several"), F.count("*").alias("met"),
+                                        F.min(F.struct("doc_id", "start", "gram")).alias("one")).checkpoint()
+    entire = (join_spread(filed, kinds.where("several").select(*content, "met"), content, PLACE)
+              .select("doc_id", "start", F.col("windows").cast("long")))
+    blocks = (kinds.groupBy("key").agg(F.count("*").alias("met")).where("met > 1")
+              .withColumn("blocks", (1 + F.floor(F.col("met") / BLOCK_RUNS)).cast("int")))
+    varied = (join_spread(kinds.drop("met"), blocks, ["key"], ["content", "windows"]).select("one.*", "windows", "key", "blocks")
               .withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks")).cast("int")))
     compared = _gathered(_cut_runs(docs, varied, window), window).checkpoint()
     prints = _repeated(compared.where("core is not null"), "core").select("doc_id", F.inline("prints"))
@@ -392,9 +396,10 @@ def remove_passages(docs: DataFrame, least_words: int) -> DataFrame:
             left.append(text)
         return pa.array(left, pa.string())
 
-    spans = _spans(repeated_windows(word_symbols(docs), window)).withColumnRenamed("spans", "_spans")
-    return (docs.join(spans, "doc_id", "left")
-            .withColumn("text", cut(F.coalesce("text", F.lit("")), F.col("_spans"))).select(*docs.columns))
+    spans = _spans(repeated_windows(word_symbols(docs), window))
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(spans, "doc_id", "left")
+    text = cut(F.coalesce("row.text", F.lit("")), F.col("spans"))
+    return whole.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

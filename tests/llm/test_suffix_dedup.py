@@ -90,3 +90,12 @@ def test_repeated_rows_are_no_copies(spark, monkeypatch, block):
     found = suffix_dedup.remove_repeats(docs).collect()
     assert len(found) == 2 * len(texts)
     assert {(r.doc_id, hashlib.sha256(r.kept).hexdigest()) for r in found} == {(i, e[3]) for i, e in expected(texts).items()}
+
+
+def test_passages_go_whatever_other_columns_are_named(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text + " first", "a", 1, None), (2, text + " second", "b", 2, "x"), (3, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, row int, key string")
+    found = suffix_dedup.remove_passages(docs, 51)
+    assert found.dtypes == docs.dtypes
+    assert sorted(map(tuple, found.collect())) == [(1, "first", "a", 1, None), (2, "second", "b", 2, "x"), (3, "", None, None, None)]
