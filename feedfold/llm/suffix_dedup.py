@@ -117,19 +117,52 @@ def filed_runs(docs: DataFrame, window: int) -> DataFrame:
         run, "doc_id long, start long, windows int, gram int, key long, content long")
 
 
+class Names:
+    """Numbers for stretches of a text in the order of their bytes, so that long ones compare as one integer.
+
+    A number stands for eight bytes at first.  As many as fit into an integer are then joined and
+    numbered anew, until two keys reach ``depth`` bytes.  Behind its end the text goes on in zero bytes.
+    """
+
+    def __init__(self, data: np.ndarray, depth: int):
+        eights = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)
+        self.size = 8  # bytes that a number stands for
+        self.bits = len(eights).bit_length()
+        self.joined = 63 // self.bits
+        self._number(np.ascontiguousarray(eights).view(">u8").ravel().astype(np.uint64))
+        while 2 * self.reach < depth:
+            keys, size = self(np.arange(len(eights))), self.reach
+            self._number(keys)
+            self.size = size
+
+    @property
+    def reach(self) -> int:
+        """Bytes that a key covers."""
+        return self.size * self.joined
+
+    def _number(self, keys: np.ndarray) -> None:
+        self.numbers = np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+
+    def __call__(self, starts: np.ndarray) -> np.ndarray:
+        """A key for the bytes from each start on."""
+        keys = np.zeros(len(starts), np.uint64)
+        for i in range(self.joined):
+            keys = (keys << np.uint64(self.bits)) | self.numbers[np.minimum(starts + i * self.size, len(self.numbers) - 1)]
+        return keys
+
+
 def _sorted_directly(data: np.ndarray, chosen: np.ndarray, depth: int) -> np.ndarray:
-    """The chosen suffixes in the order of (at least) their first ``depth`` bytes, eight at a time.
+    """The chosen suffixes in the order of (at least) their first ``depth`` bytes.
 
     Only suffixes that are equal so far are looked at again, and none is copied.
     """
-    padded = np.append(data, np.zeros(depth + 16, np.uint8))
-    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    names = Names(data, depth)
     order = chosen[::-1].copy()  # a suffix that ends where another goes on in zero bytes comes first
     group = np.zeros(len(order), np.int64)
     tied = np.arange(len(order))
-    for offset in range(0, depth, 8):
+    for offset in range(0, depth, names.reach):
         suffixes = order[tied]
-        keys = np.ascontiguousarray(eights[suffixes + offset]).view(">u8").ravel().astype(np.uint64)
+        keys = names(suffixes + offset)
         by_key = np.lexsort((keys, group[tied]))
         order[tied], keys = suffixes[by_key], keys[by_key]
         opens = np.append(True, (np.diff(group[tied]) != 0) | (keys[1:] != keys[:-1]))[:len(tied)]
