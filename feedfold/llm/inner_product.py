@@ -110,7 +110,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best candidates of each query among ``vectors``, its own id left out.
 
     Both hold ``vec_id``, ``vector`` (whole numbers) and ``norm``.  Ties go to the smaller id.
-    Shorter vectors count as filled up with zeros.  Scores must fit into 64 bits.
+    Shorter vectors count as filled up with zeros.  Scores must fit into 64 bits.  A repeated row
+    counts once, as a query and as a candidate.
     """
     facts = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     count, size = facts[0], max(facts[1] or 0, 1)
@@ -121,7 +122,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     rotation = np.linalg.svd(_matrix(sample, size), full_matrices=True)[2].T if len(sample) else np.eye(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, waiting, search = None, [], None
+        at, waiting, search, last = None, [], None, None
         for batch in batches:
             places = np.column_stack([batch[c].to_numpy() for c in ("block", "slice", "kind")])
             cuts = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(1)) + 1), len(places)]
@@ -131,7 +132,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                     if search:
                         yield search.result()
                     at, waiting, search = place[:2], [], None
-                ids, rows = part["vec_id"].to_numpy(), _matrix(part["vector"], size)
+                ids = part["vec_id"].to_numpy()
+                fresh = np.append((place, ids[0]) != last, ids[1:] != ids[:-1])  # a repeated row follows the first
+                last = place, ids[-1]
+                part, ids = part.filter(pa.array(fresh)), ids[fresh]
+                rows = _matrix(part["vector"], size)
                 if place[2] == 0:
                     waiting.append((ids, rows))
                 elif waiting:
@@ -146,7 +151,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     asked = queries.select(_one_of(blocks).alias("block"), _each_of(slices).alias("slice"), F.lit(0).alias("kind"), "*")
     met = vectors.select(_each_of(blocks).alias("block"), _one_of(slices).alias("slice"), F.lit(1).alias("kind"), "*")
     best = (asked.unionByName(met).repartition(blocks * slices, "block", "slice")
-            .sortWithinPartitions("block", "slice", "kind", F.desc("norm"))
+            .sortWithinPartitions("block", "slice", "kind", F.desc("norm"), "vec_id")
             .mapInArrow(run, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")  # k rows of each slice
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

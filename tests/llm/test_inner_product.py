@@ -32,6 +32,15 @@ def test_equals_brute_force(spark, rows, monkeypatch):
     assert sorted(map(tuple, found)) == expected(vectors, 20)
 
 
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(4)
+    vectors = {i: rng.integers(-3, 4, 4).astype(float).tolist() for i in range(60)}
+    table = spark.createDataFrame([*vectors.items(), *vectors.items(), (0, vectors[0])], "vec_id long, embedding array<double>")
+    whole = inner_product.whole_vectors(table)
+    found = inner_product.top_k(whole, whole.where("vec_id % 20 = 0")).collect()
+    assert sorted(map(tuple, found)) == expected(vectors, 20)
+
+
 def test_embeddings(spark, sf0001):
     vectors = {r.vec_id: r.embedding for r in spark.read.parquet(f"{sf0001}/embeddings.parquet").collect()}
     assert sorted(map(tuple, inner_product.nearest_vectors(spark, sf0001).collect())) == expected(vectors, 20)

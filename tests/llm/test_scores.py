@@ -1,5 +1,7 @@
 """Held-out accuracy of the learned scores, and their odd cases."""
 
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,24 @@ def test_empty_table(spark):
     assert docs.select(toxicity.toxicity(F.col("text"), lexicon, weights)).collect() == []
 
 
+def test_held_out_labels_teach_nothing(spark):
+    # Made-up notes; "grubby" stands for an insult.
+    rows = [(i, f"note {i} about the garden " + ("grubby fool! " if i % 2 else "and its roses ") * (1 + i % 5)) for i in range(120)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+
+    def scores(turned):
+        marks = [(i, mark, 1 - mark) for i in range(120) for mark in [(i + (turned and zlib.crc32(str(i).encode()) % 3 == 1)) % 2]]
+        labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+        good = sorted(map(tuple, quality.score(docs, labels).collect()))
+        lexicon, weights = toxicity.train(docs, labels)
+        return good, sorted(map(tuple, docs.select("doc_id", toxicity.toxicity(F.col("text"), lexicon, weights)).collect()))
+
+    for plain, turned in zip(scores(False), scores(True), strict=True):
+        assert [i for i, _ in plain] == [0, *range(120)]  # a repeated row is scored like the first
+        assert [s for _, s in plain] == pytest.approx([s for _, s in turned], abs=1e-4)
+        assert plain[0] == plain[1]
+
+
 def test_rare_terms_all_stay(spark):
     # Made-up words, each in a few toxic documents only.
     words = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) + "qwxyz" for i in range(1500)]
