@@ -37,7 +37,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Groups are connected by similar pairs, so in a chain of edits the last text goes too, even if
+    it has little in common with the one that stays.
+    """
     return docs.join(near_groups(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
 
