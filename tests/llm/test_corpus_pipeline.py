@@ -41,3 +41,10 @@ def test_repeated_rows_are_one_document(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     lengths = {r.doc_id: r.length for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert lengths.keys() == {1, 2} and lengths[1] >= 200
+
+
+def test_no_documents(spark, tmp_path):
+    for name, schema in {"documents": "doc_id long, text string, lang string, source string, n_chars long",
+                         "labels": "doc_id long, quality int, toxic int"}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
