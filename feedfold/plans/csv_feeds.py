@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from feedfold.operators import profile
 from feedfold.plans import covid
 from feedfold.plans.staging import staged_feed
+from feedfold.session import wide_rows
 from feedfold.sources.files import read_csv
 from feedfold.sources.tables import TableStore
 
@@ -46,11 +47,12 @@ def stage_csv_files(spark: SparkSession, files: Mapping[str, str], store: TableS
     """
     names = {f.label: f.label for f in covid.FEEDS} | dict(names or {})
     report = None
-    for feed in covid.FEEDS:
-        table_name = names[feed.label]
-        rows = read_csv(spark, files[feed.label], covid.landed_schema(feed), multiline=True, by="position").checkpoint()
-        table = store.replace(table_name, staged_feed(rows, feed))
-        columns = (control_totals(table, table_name).join(profile.null_profile(rows, table_name), ["table_name", "column_name"])
-                   .select("table_name", "column_name", "n_rows", "n_missing", "total"))
-        report = columns if report is None else report.unionByName(columns)
-    return report
+    with wide_rows(spark):
+        for feed in covid.FEEDS:
+            table_name = names[feed.label]
+            rows = read_csv(spark, files[feed.label], covid.landed_schema(feed), multiline=True, by="position").checkpoint()
+            table = store.replace(table_name, staged_feed(rows, feed))
+            columns = (control_totals(table, table_name).join(profile.null_profile(rows, table_name), ["table_name", "column_name"])
+                       .select("table_name", "column_name", "n_rows", "n_missing", "total"))
+            report = columns if report is None else report.unionByName(columns)
+        return report.checkpoint()

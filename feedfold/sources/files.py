@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedfold.functions.values import FLOAT_TYPES
+from feedfold.session import wide_rows
 
 # Field texts read as missing values in landed CSV files.
 CSV_MISSING_TOKENS = ["", "NA", "N/A", "NULL", "nan", "NaN", "null"]
@@ -61,8 +62,9 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
     Text is written as it is, with spaces, quotes and line breaks.  Files with line breaks inside
     fields can't be split by a reader, so ``rows_per_file`` bounds them.
     """
-    columns = [F.nanvl(F.col(f"`{f.name}`"), F.lit(None)).alias(f.name) if isinstance(f.dataType, FLOAT_TYPES)
+    columns = [F.when(~F.isnan(f"`{f.name}`"), F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, FLOAT_TYPES)
                else F.col(f"`{f.name}`") for f in df.schema.fields]
-    (df.select(*columns).write.mode("overwrite")
-     .options(header=True, escape='"', quoteAll=True, maxRecordsPerFile=rows_per_file, nullValue="", emptyValue="",
-              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+    with wide_rows(df.sparkSession):
+        (df.select(*columns).write.mode("overwrite")
+         .options(header=True, escape='"', quoteAll=True, maxRecordsPerFile=rows_per_file, nullValue="", emptyValue="",
+                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))

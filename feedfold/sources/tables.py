@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedfold.session import wide_rows
+
 
 class TableStore:
     """A namespace (catalog database) of typed tables stored under one folder."""
@@ -41,7 +43,8 @@ class TableStore:
         """
         self.create_namespace()
         path = self._new_folder(name)
-        df.write.parquet(path)
+        with wide_rows(self.spark):
+            df.write.parquet(path)
         self._point(name, df.schema, path)
         return self.read(name)
 
