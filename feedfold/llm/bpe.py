@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedfold.llm.text import Memo, id_and_text, ids_by_text, text_blocks
+from feedfold.llm.text import WordIds, id_and_text, spread, text_blocks
 
 VOCABULARY = "word_bpe_49k.json"
-NO_RANK = np.iinfo(np.int32).max
 
 
 def vocabulary_json(path: str | None = None) -> str:
@@ -43,6 +42,8 @@ def _char_class(kind: str) -> str:
 LETTERS, NUMBERS = _char_class("L"), _char_class("N")
 PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]"
                     f"|[^\\t-\\r \\x85\\xa0{LETTERS}{NUMBERS}]+")
+#: L for letters, N for numbers and P for all else, which is never white space within a word.
+ASCII_KINDS = np.array([ord(k if (k := unicodedata.category(chr(c))[0]) in "LN" else "P") for c in range(128)], np.uint8)
 
 
 class PairIndexEncoder:
@@ -64,8 +65,8 @@ class PairIndexEncoder:
         self.right = np.array([vocab[b] for _, b in pairs], np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
         keys = (self.left << 32) | self.right
-        self.rank_order = np.argsort(keys, kind="stable").astype(np.int32)
-        self.keys = keys[self.rank_order]
+        self.rank_order = np.argsort(keys, kind="stable").astype(np.min_scalar_type(len(keys)))  # 16 bits sort fastest
+        self.keys = np.append(keys[self.rank_order], np.iinfo(np.int64).max)  # no pair has the last key
 
     @staticmethod
     def _byte_letters() -> list[str]:
@@ -81,33 +82,46 @@ class PairIndexEncoder:
         normal = self.normalizer.normalize_str(word)
         return [normal[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(normal)]
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as int32 bytes."""
-        pieces, counts, special = [], [], {}
-        for i, word in enumerate(words):
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all words in order."""
+        odd = pc.or_(pc.invert(pc.string_is_ascii(words)), pc.match_substring_regex(words, "'|<\\|"))
+        plain, others = pc.ascii_lower(words.filter(pc.invert(odd))), words.filter(odd).to_pylist()
+        data, sizes, ends = self._cut_plain(plain)
+        pieces, special = [], {}
+        counts = np.zeros(len(others), np.int64)
+        for i, word in enumerate(others):
             if "<|" in word and self.added_pattern.search(word):
-                special[i] = b"".join(
-                    np.int32(self.added[part]).tobytes() if part in self.added else self.encode([part])[0]
-                    for part in self.added_pattern.split(word) if part)
-                counts.append(0)
+                special[i] = np.concatenate([
+                    np.array([self.added[part]], np.int32) if part in self.added else self.encode(pa.array([part]))[1]
+                    for part in self.added_pattern.split(word) if part])
                 continue
-            found = self._pieces(word)
+            found = [piece.encode() for piece in self._pieces(word)]
             pieces += found
-            counts.append(len(found))
-        raw = [piece.encode() for piece in pieces]
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-        symbols, alive = self._merge(np.frombuffer(b"".join(raw), np.uint8), np.cumsum(sizes))
+            counts[i] = sum(map(len, found))
+        more = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        symbols, alive = self._merge(np.concatenate([data, np.frombuffer(b"".join(pieces), np.uint8)]),
+                                     np.concatenate([ends, len(data) + np.cumsum(more)]))
         kept = np.concatenate([[0], np.cumsum(alive)])
-        ends = kept[np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]]
-        flat = symbols[alive].astype(np.int32).tobytes()
-        ends = (ends * 4).tolist()
-        return [special.get(i) or flat[a:b] for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False))]
+        lengths = np.diff(kept[np.concatenate([[0], np.cumsum(np.concatenate([sizes, counts]))])])
+        ids = symbols[alive].astype(np.int32)
+        starts, end = np.cumsum(lengths) - lengths, len(ids)
+        for i, found in special.items():
+            starts[len(plain) + i], lengths[len(plain) + i] = end, len(found)
+            end += len(found)
+        ids = np.concatenate([ids, *special.values()])
+        order = np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return lengths[order], spread(ids, starts[order], lengths[order])
 
-    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The rank of each pair of symbols, or NO_RANK."""
-        keys = (a.astype(np.int64) << 32) | b
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.rank_order[at], NO_RANK)
+    @staticmethod
+    def _cut_plain(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of ASCII words without apostrophes, each word's size, and where the pieces end."""
+        sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "")
+        data = np.frombuffer(joined[0].as_buffer(), np.uint8)
+        kinds = ASCII_KINDS[data]
+        closes = np.append(kinds[1:] != kinds[:-1], True)[:len(data)] | (kinds == ord("N"))
+        closes[np.cumsum(sizes)[sizes > 0] - 1] = True
+        return data, sizes, np.flatnonzero(closes) + 1
 
     def _merge(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge all pieces at once; returns the symbols and which positions still hold one."""
@@ -115,27 +129,26 @@ class PairIndexEncoder:
         symbols = np.append(self.inner[data], np.int32(-1)).astype(np.int64)
         symbols[ends - 1] = self.last[data[ends - 1]]
         after, before = np.arange(1, n + 2), np.arange(-1, n)
-        after[ends - 1] = n
+        after[ends - 1] = after[n] = n  # there stands -1, which is in no pair
         before[np.concatenate([[0], ends[:-1]]).astype(np.int64)] = n
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
         def add(positions: np.ndarray) -> None:
-            positions = positions[after[positions] < n]
-            ranks = self._ranks(symbols[positions], symbols[after[positions]])
-            found = ranks < NO_RANK
-            positions, ranks = positions[found], ranks[found]
-            if len(ranks) == 0:
+            keys = (symbols[positions] << 32) | symbols[after[positions]]
+            at = self.keys.searchsorted(keys)
+            found = (self.keys[at] == keys).nonzero()[0]
+            if len(found) == 0:
                 return
-            order = np.argsort(ranks, kind="stable")
-            positions, ranks = positions[order], ranks[order]
-            cuts = np.flatnonzero(np.diff(ranks)) + 1
-            for rank, part in zip(ranks[np.concatenate([[0], cuts])].tolist(), np.split(positions, cuts),
-                                  strict=True):
+            ranks = self.rank_order[at[found]]
+            order = ranks.argsort(kind="stable")
+            positions, ranks = positions[found[order]], ranks[order]
+            cuts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(ranks)]
+            for rank, a, b in zip(ranks[cuts[:-1]].tolist(), cuts, cuts[1:], strict=False):
                 if rank not in index:
                     index[rank] = []
                     heapq.heappush(active, rank)
-                index[rank].append(part)
+                index[rank].append(positions[a:b])
 
         if n:
             add(np.arange(n))
@@ -158,7 +171,7 @@ class PairIndexEncoder:
             symbols[here], symbols[there] = self.merged[rank], -1
             after[here] = beyond
             before[beyond] = here
-            add(np.concatenate([ahead[ahead < n], here]))
+            add(np.concatenate([ahead, here]))
         return symbols[:n], symbols[:n] >= 0
 
 
@@ -170,9 +183,9 @@ def encode(docs: DataFrame, spec: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(PairIndexEncoder(shared.value).encode)
+        word_ids = WordIds(PairIndexEncoder(shared.value).encode)
         for block in text_blocks(batches):
-            bounds, ids = ids_by_text(memo, block["text"])
+            bounds, ids = word_ids(block["text"])
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([block["doc_id"], lists], ["doc_id", "ids"])
 

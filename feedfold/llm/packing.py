@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedfold.llm.bpe import PairIndexEncoder, vocabulary_json
-from feedfold.llm.text import Memo, id_and_text, ids_by_text, text_blocks
+from feedfold.llm.text import WordIds, id_and_text, text_blocks
 
 CAPACITY = 4096
 END_ID = 1
@@ -48,9 +48,9 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = CAPACITY, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(PairIndexEncoder(shared.value).encode)
+        word_ids = WordIds(PairIndexEncoder(shared.value).encode)
         for block in text_blocks(batches):
-            bounds, ids = ids_by_text(memo, block["text"])
+            bounds, ids = word_ids(block["text"])
             rows = []
             for doc_id, a, b in zip(block["doc_id"].to_pylist(), bounds, bounds[1:], strict=False):
                 tokens = np.append(ids[a:b], end_id).astype("<u4")

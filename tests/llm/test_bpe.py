@@ -1,8 +1,11 @@
 import hashlib
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from feedfold.llm import bpe
+from feedfold.llm.text import WordIds
 
 # Made-up texts for the test: contractions, runs, accents, special tokens and odd white space.
 TEXTS = ["", None, "  Hello   WORLD, it's the year 2024!!! ", "aaaaaaa aaaa aaaaaa", "x" * 3000,
@@ -39,3 +42,34 @@ def test_no_documents(spark):
     spec = bpe.vocabulary_json()
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.decode(bpe.encode(docs, spec), spec).collect() == []
+
+
+def test_plain_words_are_cut_in_bulk(monkeypatch):
+    spec = bpe.vocabulary_json()
+    encoder, library, singly = bpe.PairIndexEncoder(spec), Tokenizer.from_str(spec), []
+    cut = encoder._pieces
+    monkeypatch.setattr(encoder, "_pieces", lambda word: singly.append(word) or cut(word))
+    letters = np.random.default_rng(5).choice(list("aaeiTHnst019.,-!(<|>"), (3000, 7))
+    words = ["", *("".join(row) for row in letters), "don't", "été", "x<|endoftext|>'s", "\x1f~", "<|"]
+    lengths, ids = encoder.encode(pa.array(words))
+    for word, found in zip(words, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+        assert found.tolist() == library.encode(word, add_special_tokens=False).ids, word
+    assert {"don't", "été"} <= set(singly)
+    assert all("'" in word or "<|" in word or not word.isascii() for word in singly)
+
+
+def test_known_words_are_not_encoded_again():
+    asked = []
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        asked.append(words.to_pylist())
+        lengths = np.array([len(word) for word in asked[-1]], np.int64)
+        return lengths, np.frombuffer("".join(asked[-1]).encode(), np.uint8).astype(np.int32)
+
+    word_ids = WordIds(encode, limit=3)
+    for texts, fresh in ((["a bc", "", "bc"], ["a", "bc", ""]), (["bc a"], []), (["bc def"], ["def"]),
+                         (["def bc a"], ["a"]), (["p q r s"], ["p", "q", "r", "s"]), (["s r"], ["s"])):
+        bounds, ids = word_ids(pa.array(texts))
+        assert asked[-1] == fresh
+        assert [bytes(ids[a:b].tolist()).decode() for a, b in zip(bounds, bounds[1:], strict=False)] == [
+            text.replace(" ", "") for text in texts]
