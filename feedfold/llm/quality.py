@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ SLOTS = 8192
 SIZE = 32
 LABELLED_DOCS = 20_000  # at most about so many labelled documents train the network
 HIDDEN = 32
-POSITIONS = 1 << 16  # words handled at once, which bounds memory
-ENDING = re.compile(r"[^\w]*$")
+POSITIONS = 1 << 20  # words handled at once, which bounds memory
+CORE = re.compile(r"(?:.*\w)?", re.DOTALL)  # a word up to its last letter or digit
 
 
 def random_vectors() -> np.ndarray:
@@ -36,16 +37,20 @@ def random_vectors() -> np.ndarray:
     return np.random.default_rng(0).choice([-1, 0, 0, 1], (SLOTS, SIZE)).astype(np.float32)
 
 
+@lru_cache(1 << 14)
+def shape_slots(ending: str, case: str, length: int) -> tuple[int, int]:
+    """The slots of a word's ending and case, which many words share."""
+    return zlib.crc32(f"end {ending}".encode()) % SLOTS, zlib.crc32(f"case {case} {length}".encode()) % SLOTS
+
+
 def word_slots(words: list[str]) -> list[bytes]:
     """The slots (int32 bytes) of each word's letters, ending and case."""
     rows = []
     for word in words:
-        ending = ENDING.search(word).group()
-        core = word[:len(word) - len(ending)]
-        case = "upper" if core.isupper() else "lower" if core.islower() else "title" if core.istitle() else "other"
-        rows += [zlib.crc32(core.lower().encode()), zlib.crc32(b"end " + ending.encode()),
-                 zlib.crc32(f"case {case} {min(len(core), 12)}".encode())]
-    slots = (np.array(rows, np.int64) % SLOTS).astype(np.int32).tobytes()
+        core = word if word[-1:].isalnum() else CORE.match(word).group()
+        case = "lower" if core.islower() else "upper" if core.isupper() else "title" if core.istitle() else "other"
+        rows += zlib.crc32(core.lower().encode()) % SLOTS, *shape_slots(word[len(core):], case, min(len(core), 12))
+    slots = np.array(rows, np.int32).tobytes()
     return [slots[i:i + 12] for i in range(0, len(slots), 12)]
 
 
@@ -54,29 +59,33 @@ def _coded(block: pa.RecordBatch, memo: Memo) -> tuple[np.ndarray, np.ndarray, n
     return bounds, codes, np.frombuffer(b"".join(memo(words)), np.int32).reshape(-1, 3)
 
 
+def add_neighbours(total: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, codes: np.ndarray, slots: np.ndarray) -> None:
+    """Add to each slot's column of ``total`` the ``vectors`` of the words beside its words.
+
+    Goes by component, as counting with weights is much faster than adding up rows.
+    """
+    parts = slots.T.astype(np.int64)
+    # A word without a vector stands between texts, so that they don't touch.
+    row = np.insert(codes.astype(np.int64), bounds, len(slots))
+    for a in range(0, len(row) - 2, POSITIONS):
+        near = row[a:a + POSITIONS + 2]
+        for component, vector in zip(total, vectors, strict=True):
+            own = np.append(sum(vector[part] for part in parts), np.float32(0))[near]
+            sums = np.bincount(near[1:-1], own[:-2] + own[2:], len(slots) + 1)[:-1]
+            for part in parts:
+                component += np.bincount(part, sums, SLOTS)
+
+
 def context_vectors(docs: DataFrame) -> np.ndarray:
     """Each slot's summed random vectors of neighbouring words, over all documents; unit length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, vectors = Memo(word_slots), random_vectors()
-        total = np.zeros((SLOTS, SIZE))
+        memo, vectors = Memo(word_slots), random_vectors().T.copy()
+        total = np.zeros((SIZE, SLOTS))
         for block in text_blocks(batches):
-            bounds, codes, slots = _coded(block, memo)
-            own = vectors[slots].sum(1)
-            first = np.zeros(len(codes) + 1, bool)
-            first[bounds] = True
-            for a in range(0, len(codes), POSITIONS):
-                here = np.arange(a, min(a + POSITIONS, len(codes)))
-                beside = np.where(first[here], 0, 1)[:, None] * own[codes[here - 1]]
-                beside += np.where(first[here + 1], 0, 1)[:, None] * own[codes[np.minimum(here + 1, len(codes) - 1)]]
-                order = np.argsort(codes[here], kind="stable")
-                sorted_codes = codes[here][order]
-                starts = np.flatnonzero(np.diff(sorted_codes, prepend=-1))
-                sums = np.add.reduceat(beside[order], starts)
-                for part in slots[sorted_codes[starts]].T:
-                    np.add.at(total, part, sums)
-        used = np.flatnonzero(total.any(1))
+            add_neighbours(total, vectors, *_coded(block, memo))
+        used = np.flatnonzero(total.any(0))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *map(pa.array, total[used].T)], ["slot", *(f"v{i}" for i in range(SIZE))])
+            [pa.array(used), *map(pa.array, total[:, used])], ["slot", *(f"v{i}" for i in range(SIZE))])
 
     columns = [f"v{i}" for i in range(SIZE)]
     rows = (id_and_text(docs).select("text")
@@ -102,8 +111,9 @@ def document_vectors(docs: DataFrame, contexts: np.ndarray) -> DataFrame:
             for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                 counts = np.bincount(codes[a:b]) if b - a > len(words) else None
                 mean = (counts @ words[:len(counts)] if counts is not None else words[codes[a:b]].sum(0)) / max(b - a, 1)
+                different = np.count_nonzero(np.diff(np.sort(codes[a:b]), prepend=-1))
                 rows[i] = [*mean, np.linalg.norm(mean[:SIZE]), np.linalg.norm(mean[SIZE:]), np.log1p(b - a) / 5,
-                           len(np.unique(codes[a:b])) / max(b - a, 1)]
+                           different / max(b - a, 1)]
             vectors = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([block["doc_id"], *(block[c] for c in labelled), vectors],
                                              ["doc_id", *labelled, "vector"])

@@ -1,12 +1,15 @@
 """Held-out accuracy of the learned scores, and their odd cases."""
 
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedfold.llm import quality, toxicity
+from feedfold.llm.text import word_codes
 
 
 def auc(scores, labels):
@@ -42,6 +45,43 @@ def test_odd_texts_get_scores(spark, tmp_path, query, labelled):
     assert len(found) == len(texts) and all(0 <= r.score <= 1 for r in found)
 
 
+def neighbours(texts):
+    bounds, codes, words = word_codes(pa.array(texts))
+    slots = np.frombuffer(b"".join(quality.word_slots(words)), np.int32).reshape(-1, 3)
+    return np.zeros((quality.SIZE, quality.SLOTS)), quality.random_vectors().T.copy(), bounds, codes, slots
+
+
+@pytest.mark.parametrize("positions", [1, 7, 1 << 20])
+def test_neighbours_add_up(monkeypatch, positions):
+    monkeypatch.setattr(quality, "POSITIONS", positions)
+    texts = ["", "One", "one two, one one!", "", "Three*** _ two, one -- É é", ""]
+    found, vectors, *rest = neighbours(texts)
+    quality.add_neighbours(found, vectors, *rest)
+    expected = np.zeros_like(found)
+    for text in texts:
+        slots = [np.frombuffer(s, np.int32) for s in quality.word_slots(text.split())]
+        for one, other in [*zip(slots, slots[1:], strict=False), *zip(slots[1:], slots, strict=False)]:
+            for slot in one:
+                expected[:, slot] += vectors[:, other].sum(1)
+    assert np.array_equal(found, expected)
+
+
+def test_neighbours_take_little_longer_than_splitting():
+    # Made-up words, most of them rare.
+    numbers = np.random.default_rng(3).zipf(1.2, 300_000) % 10**6
+    texts = [" ".join(f"w{n:x}" for n in part) for part in np.split(numbers, 600)]
+    given = neighbours(texts)
+
+    def seconds(work):
+        took = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            took.append(time.process_time() - start)
+        return min(took)
+    assert seconds(lambda: quality.add_neighbours(*given)) < 8 * seconds(lambda: word_codes(pa.array(texts)))
+
+
 def test_disguised_terms_and_harmless_phrases():
     found = toxicity.automaton({"idiot ": 3.0, "scum": 2.0, "trash ": 1.0})
     assert toxicity.measure("An 1d10t, іdiot!", found)[:2] == (6.0, 2)
